@@ -48,22 +48,46 @@ def spark():
     s.stop()
 
 
-def _norm(v, digits):
+class Approx:
+    """A float that equals another within a relative or absolute 1e-9; sorts by a coarse rounding."""
+
+    __slots__ = ("v",)
+
+    def __init__(self, v: float):
+        self.v = v
+
+    def __eq__(self, other):
+        if not isinstance(other, Approx):
+            return NotImplemented
+        if math.isnan(self.v) or math.isnan(other.v):
+            return math.isnan(self.v) and math.isnan(other.v)
+        return math.isclose(self.v, other.v, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return "nan" if math.isnan(self.v) else f"{self.v:.4g}"
+
+
+def _norm(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return Approx(v)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     return v
 
 
-def rows_of(df, digits: int = 6) -> list[tuple]:
-    """Rows of a Spark DataFrame as sorted tuples with floats rounded."""
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _sorted(rows) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+
+
+def rows_of(df) -> list[tuple]:
+    """Rows of a Spark DataFrame as sorted tuples; floats compare within 1e-9."""
+    return _sorted(df.collect())
 
 
-def duck_rows(sql: str, tables_dir: str, tables: list[str], digits: int = 6) -> list[tuple]:
+def duck_rows(sql: str, tables_dir: str, tables: list[str]) -> list[tuple]:
     """Rows of a DuckDB query over the named parquet tables of ``tables_dir``."""
     import duckdb
 
@@ -73,4 +97,4 @@ def duck_rows(sql: str, tables_dir: str, tables: list[str], digits: int = 6) ->
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     out = con.execute(sql).fetchall()
     con.close()
-    return sorted((tuple(_norm(v, digits) for v in r) for r in out), key=repr)
+    return _sorted(out)
