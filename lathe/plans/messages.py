@@ -20,9 +20,10 @@ WELL_FORMED_LINE_SQL = (
 
 DEDUPE_MESSAGES_SQL = 'SELECT DISTINCT topic, "partition", "offset", ts_ms, value FROM signal_messages'
 
-DECODE_READINGS_SQL = f"""WITH {SPLIT_MESSAGES_SQL}
-SELECT topic, "partition", "offset", substr(f[1], 4, 1) AS id, f[1] AS date, f[2] AS reading
-FROM s WHERE {WELL_FORMED_LINE_SQL}
+DECODE_READINGS_SQL = f"""WITH {SPLIT_MESSAGES_SQL},
+d AS (SELECT topic, "partition", "offset", ts_ms, substr(f[1], 4, 1) AS id, f[1] AS date, f[2] AS reading
+      FROM s WHERE {WELL_FORMED_LINE_SQL})
+SELECT topic, "partition", "offset", id, date, reading AS value FROM d
 """
 
 QUARANTINE_MESSAGES_SQL = f"""WITH {SPLIT_MESSAGES_SQL}

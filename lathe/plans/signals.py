@@ -119,3 +119,36 @@ def merge_slot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after upserting fresh per-slot features (as a DataFrame; no table is written)."""
     fresh = R.readings_features(_readings(spark, tables_dir))
     return R.merge_features(read_table(spark, tables_dir, "feature_archive"), fresh)
+
+
+def merge_into_archive(spark: SparkSession, readings: DataFrame, archive_table: str, versions_root: str) -> DataFrame:
+    """Upsert fresh per-slot features into catalog table ``archive_table``, atomically.
+
+    The merged rows are written to a new version folder under ``versions_root``; the table is then
+    pointed at it in one catalog operation, so readers see the old or the new contents, never a
+    mix.  Rerunning on the same inputs writes the same contents again.
+    """
+    import uuid
+
+    merged = R.merge_features(spark.table(archive_table), R.readings_features(readings))
+    target = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.parquet(target)
+    spark.sql(f"ALTER TABLE {archive_table} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(archive_table)
+    return spark.table(archive_table)
+
+
+def export_slot_features(spark: SparkSession, tables_dir: str, url: str, table: str,
+                         properties: dict[str, str] | None = None) -> tuple[DataFrame, int]:
+    """Append per-slot features to a database table (created when absent); never overwrites.
+
+    Returns the feature rows and the number of malformed readings rows left out, counted by the
+    same scan that computed the features.
+    """
+    from lathe.sources.jdbc import append_jdbc
+
+    features, obs = observed_slot_features(spark, tables_dir)
+    features = features.persist()
+    append_jdbc(features, url, table, properties)
+    malformed = int(obs.get["malformed"])
+    return features, malformed
