@@ -53,8 +53,11 @@ def split_fields(col: Column | str) -> Column:
 
 
 def line_parts(col: Column | str) -> dict[str, Column]:
-    """Token, reading and slot text of a reading line (null where a field is missing)."""
-    fields = split_fields(col)
+    """Token, reading and slot text of a reading line (null where a field is missing).
+
+    The split stops after the second tab, so long trailing fields are not cut up.
+    """
+    fields = F.split(_c(col), "\t", 3)
     token = F.get(fields, 0)
     reading = F.get(fields, 1)
     return {"token": token, "reading": reading, "slot": F.substring(token, 4, 1)}
@@ -76,11 +79,18 @@ def line_problem(col: Column | str) -> Column:
     )
 
 
+# A whole well-formed line in one pattern: a token of at least 4 characters whose 4th is a digit
+# (the lookahead), a tab, a reading, then optionally more tab-separated fields.  One regex pass per
+# line instead of splitting it several times.
+LINE_PATTERN = (
+    r"^(?=[^\t]{3}[0-9])([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+    r"\t[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)([eE][+-]?[0-9]+)?(\t[\s\S]*)?\z"
+)
+
+
 def is_well_formed_line(col: Column | str) -> Column:
     """True when the line has a valid token and a valid first reading."""
-    c = _c(col)
-    p = line_parts(c)
-    return c.isNotNull() & is_line_token(p["token"]) & is_reading(p["reading"])
+    return F.coalesce(_c(col).rlike(LINE_PATTERN), F.lit(False))
 
 
 def readings_row_problem(id_col: str = "id", date_col: str = "date", value_col: str = "value") -> Column:
