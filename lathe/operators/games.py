@@ -135,12 +135,13 @@ def _game_groups(games: DataFrame, aliases: Mapping[str, str] | None) -> DataFra
 
 def canonical_games(games: DataFrame, aliases: Mapping[str, str] | None = None) -> DataFrame:
     """One row per game (distinct time and score text) with both teams, scores and its row count."""
+    # The parsed fields are a function of the game text, so they ride along as grouping keys.
     return (
         _game_groups(games, aliases)
-        .groupBy("time", "game")
-        .agg(F.first("p").alias("p"), F.count(F.lit(1)).alias("rows"))
         .select("time", "game", F.col("p.one").alias("one"), F.col("p.score1").alias("score1"),
-                F.col("p.two").alias("two"), F.col("p.score2").alias("score2"), "rows")
+                F.col("p.two").alias("two"), F.col("p.score2").alias("score2"))
+        .groupBy("time", "game", "one", "score1", "two", "score2")
+        .agg(F.count(F.lit(1)).alias("rows"))
     )
 
 

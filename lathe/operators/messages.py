@@ -23,61 +23,68 @@ KEY = ["topic", "partition", "offset"]
 DEFAULT_OFFSETS_PER_RANGE = 1 << 20
 
 
-def dedupe_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; copies of a row are identical."""
-    return messages.dropDuplicates(KEY)
+def dedupe_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``(topic, partition, offset)``, keeping the key and ``columns`` (default all).
 
+    Copies of a message are identical rows, so a ``distinct`` over the kept columns collapses
+    them.  Unlike ``dropDuplicates`` on the key it needs no per-group value buffers and plans as a
+    hash aggregate; callers project derived columns first so only those are shuffled.
+    """
+    cols = columns if columns is not None else [c for c in messages.columns if c not in KEY]
+    return messages.select(*KEY, *cols).distinct()
+
+
+def decode_messages(messages: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Well-formed messages as ingest rows: key columns plus ``id``, ``date`` and ``value`` text.
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Well-formed messages as ingest rows: key columns plus ``id``, ``date`` and ``value`` text."""
+    Decoding is per row, so with ``dedupe`` the copies are collapsed after it, on the short
+    decoded columns of the well-formed messages only.
+    """
     p = line_parts("value")
-    return (
+    decoded = (
         messages.filter(is_well_formed_line("value"))
         .select(*KEY, p["slot"].alias("id"), p["token"].alias("date"), p["reading"].alias("value"))
     )
+    return decoded.distinct() if dedupe else decoded
 
 
-def quarantine_messages(messages: DataFrame) -> DataFrame:
+def quarantine_messages(messages: DataFrame, dedupe: bool = False) -> DataFrame:
     """Messages whose value is not a well-formed reading line, with the first reason."""
-    return (
+    bad = (
         messages.select(*KEY, line_problem("value").alias("reason"))
         .filter(F.col("reason").isNotNull())
     )
+    return bad.distinct() if dedupe else bad
 
 
-def _ranged(messages: DataFrame, offsets_per_range: int) -> DataFrame:
+def _ranged(messages: DataFrame, offsets_per_range: int, columns: list[str]) -> DataFrame:
     """Deduplicated messages with their offset range, clustered by (topic, partition, range).
 
     Hash-partitioning on the range key first lets the deduplication and the per-range window
     share one shuffle.
     """
-    ranged = messages.withColumn("range_id", F.floor(F.col("offset") / F.lit(offsets_per_range)))
-    return (
-        ranged.repartition("topic", "partition", "range_id")
-        .dropDuplicates(["topic", "partition", "range_id", "offset"])
-    )
-
-
-def _previous_range_tail(ranged: DataFrame, cols: list[str]) -> DataFrame:
-    """For each non-empty range, the last message (largest offset) of the nearest earlier range."""
-    last = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("offset"))
-    tails = ranged.groupBy("topic", "partition", "range_id").agg(last.alias("tail"))
-    w = Window.partitionBy("topic", "partition").orderBy("range_id")
-    return tails.select(
-        "topic", "partition", "range_id", F.lag("tail").over(w).alias("prev_tail"),
-    )
+    ranged = messages.select(
+        *KEY, *columns, F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range_id"))
+    return ranged.repartition("topic", "partition", "range_id").distinct()
 
 
 def retried_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSETS_PER_RANGE) -> DataFrame:
     """Messages whose non-null value equals that of the message at the next smaller offset."""
-    ranged = _ranged(messages, offsets_per_range)
+    ranged = _ranged(messages, offsets_per_range, ["value"])
     w = Window.partitionBy("topic", "partition", "range_id").orderBy("offset")
     local = ranged.select(
         "topic", "partition", "range_id", "offset", "value",
         F.lag("offset").over(w).alias("prev_offset"),
         F.lag("value").over(w).alias("prev_value"),
+        F.lead("offset").over(w).alias("next_offset"),
+    )
+    # The last message of each non-empty range, handed to the next non-empty range.
+    wr = Window.partitionBy("topic", "partition").orderBy("range_id")
+    tails = (
+        local.filter(F.col("next_offset").isNull())
+        .select("topic", "partition", "range_id",
+                F.lag(F.struct("offset", "value")).over(wr).alias("prev_tail"))
     )
-    tails = _previous_range_tail(ranged, ["offset", "value"])
     joined = local.join(tails, ["topic", "partition", "range_id"], "left")
     prev_offset = F.coalesce(F.col("prev_offset"), F.col("prev_tail.offset"))
     prev_value = F.when(F.col("prev_offset").isNotNull(), F.col("prev_value")).otherwise(F.col("prev_tail.value"))
@@ -91,7 +98,7 @@ def retried_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSE
 
 def late_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSETS_PER_RANGE) -> DataFrame:
     """Messages stamped earlier than the latest stamp among smaller offsets of their partition."""
-    ranged = _ranged(messages, offsets_per_range)
+    ranged = _ranged(messages, offsets_per_range, ["ts_ms"])
     w = (Window.partitionBy("topic", "partition", "range_id").orderBy("offset")
          .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.select(
@@ -111,8 +118,9 @@ def late_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSETS_
 
 def partition_offset_summary(messages: DataFrame) -> DataFrame:
     """Per topic partition: count, offset range, missing offsets, stamp range and null values."""
+    slim = messages.select(*KEY, "ts_ms", F.col("value").isNull().alias("null_value"))
     return (
-        dedupe_messages(messages)
+        dedupe_messages(slim)
         .groupBy("topic", "partition")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -120,7 +128,7 @@ def partition_offset_summary(messages: DataFrame) -> DataFrame:
             F.max("offset").alias("max_offset"),
             F.min("ts_ms").alias("min_ts_ms"),
             F.max("ts_ms").alias("max_ts_ms"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
+            F.count_if("null_value").alias("null_values"),
         )
         .select(
             "topic", "partition", "messages", "min_offset", "max_offset",
@@ -137,35 +145,36 @@ def format_message_times(messages: DataFrame, zone: str = "Asia/Shanghai",
                            format_epoch_millis("ts_ms", zone, pattern).alias("ts_text"))
 
 
-def typed_readings(messages: DataFrame) -> DataFrame:
-    """Well-formed messages as ``topic, time_slot float, value double``."""
+def typed_readings(messages: DataFrame, dedupe: bool = False) -> DataFrame:
+    """Well-formed messages as ``topic, time_slot float, value double`` (copies collapsed with ``dedupe``)."""
     p = line_parts("value")
-    return messages.filter(is_well_formed_line("value")).select(
-        "topic",
+    typed = messages.filter(is_well_formed_line("value")).select(
+        *KEY,
         p["slot"].try_cast("float").alias("time_slot"),
         p["reading"].try_cast("double").alias("value"),
     )
+    return (typed.distinct() if dedupe else typed).select("topic", "time_slot", "value")
 
 
 def topic_slot_features(messages: DataFrame) -> DataFrame:
     """Per topic and slot: reading features and the number of messages, each message once."""
     return (
-        typed_readings(dedupe_messages(messages))
+        typed_readings(messages, dedupe=True)
         .groupBy("topic", "time_slot")
         .agg(*feature_aggregates("value"), F.count(F.lit(1)).alias("messages"))
     )
 
 
-def hour_counts(messages: DataFrame, zone: str = "+08:00") -> DataFrame:
+def hour_counts(messages: DataFrame, zone: str = "+08:00", dedupe: bool = False) -> DataFrame:
     """Messages and malformed messages per topic and hour of their own stamp (wall clock in zone).
 
     A value is malformed here when it is null or does not split into two tab-separated fields.
     """
     hour_ms = F.floor(F.col("ts_ms") / F.lit(3_600_000)) * F.lit(3_600_000)
     bad = F.col("value").isNull() | (F.size(split_fields("value")) < 2)
+    flagged = messages.select(*KEY, epoch_millis_to_wall_clock(hour_ms, zone).alias("hour_start"), bad.alias("bad"))
     return (
-        messages.select("topic", epoch_millis_to_wall_clock(hour_ms, zone).alias("hour_start"),
-                        bad.alias("bad"))
+        (flagged.distinct() if dedupe else flagged)
         .groupBy("topic", "hour_start")
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if("bad").alias("malformed"))
     )

@@ -22,8 +22,10 @@ def not_blank(messages: DataFrame) -> DataFrame:
 
 def message_words(messages: DataFrame, keys: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """One row per word occurrence, with ``keys`` columns kept (default none)."""
-    src = dedupe_messages(messages) if dedupe else messages
-    return src.select(*(keys or []), F.explode(words("value")).alias("word"))
+    keys = keys or []
+    extra = [k for k in keys if k not in ("topic", "partition", "offset")]
+    src = dedupe_messages(messages, [*extra, "value"]) if dedupe else messages
+    return src.select(*keys, F.explode(words("value")).alias("word"))
 
 
 def word_counts(messages: DataFrame, keys: list[str] | None = None, dedupe: bool = True) -> DataFrame:

@@ -89,11 +89,11 @@ def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.decode_messages(M.dedupe_messages(_messages(spark, tables_dir)))
+    return M.decode_messages(_messages(spark, tables_dir), dedupe=True)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return M.quarantine_messages(M.dedupe_messages(_messages(spark, tables_dir)))
+    return M.quarantine_messages(_messages(spark, tables_dir), dedupe=True)
 
 
 def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

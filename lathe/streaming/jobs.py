@@ -28,9 +28,14 @@ from lathe.streaming.sinks import start_changelog, start_per_batch
 FIVE_SECONDS = {"processingTime": "5 seconds"}
 
 
+def dedupe_stream(stream: DataFrame) -> DataFrame:
+    """Streaming deduplication on the message key; its state holds keys only."""
+    return stream.dropDuplicates(M.KEY)
+
+
 def _source(stream: DataFrame, topic: str | None, dedupe: bool) -> DataFrame:
     s = stream.filter(F.col("topic") == topic) if topic else stream
-    return M.dedupe_messages(s) if dedupe else s
+    return dedupe_stream(s) if dedupe else s
 
 
 def start_ingest(stream: DataFrame, table: str, checkpoint: str, quarantine_table: str | None = None,
@@ -101,7 +106,8 @@ def standings_state(games: DataFrame, start: str = G.DEFAULT_START, end: str = G
 def word_total_state(stream: DataFrame, topics: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Running count of every word (a streaming aggregate)."""
     s = stream.filter(F.col("topic").isin(topics)) if topics else stream
-    return message_words(s, dedupe=dedupe).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    s = dedupe_stream(s) if dedupe else s
+    return message_words(s, dedupe=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def hourly_count_state(stream: DataFrame, zone: str = "+08:00", dedupe: bool = True) -> DataFrame:
@@ -110,8 +116,7 @@ def hourly_count_state(stream: DataFrame, zone: str = "+08:00", dedupe: bool = T
     No watermark: a message counts in its own hour however late it arrives.  State holds one row
     per topic and hour.
     """
-    s = M.dedupe_messages(stream) if dedupe else stream
-    return M.hour_counts(s, zone)
+    return M.hour_counts(dedupe_stream(stream) if dedupe else stream, zone)
 
 
 def start_running(state: DataFrame, path: str, checkpoint: str, trigger: Mapping | None = None) -> StreamingQuery:
@@ -123,7 +128,7 @@ def start_batch_word_counts(stream: DataFrame, path: str, checkpoint: str, topic
                             trigger: Mapping | None = None, dedupe: bool = True) -> StreamingQuery:
     """Word counts of each micro-batch alone under ``path/batch_id=<n>``; empty batches write nothing."""
     s = stream.filter(F.col("topic").isin(topics)) if topics else stream
-    s = M.dedupe_messages(s) if dedupe else s
+    s = dedupe_stream(s) if dedupe else s
 
     def counts(batch: DataFrame) -> DataFrame:
         return message_words(batch, dedupe=False).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
