@@ -140,6 +140,34 @@ def team_standings(spark: SparkSession, tables_dir: str, start: str = G.DEFAULT_
     return G.standings(_games(spark, tables_dir), start, end)
 
 
+def observed_standings(games: DataFrame, start: str = G.DEFAULT_START, end: str = G.DEFAULT_END):
+    """Standings plus an ``Observation`` of the in-range rows and the malformed games left out.
+
+    The range filter reaches the source (parquet or JDBC) as pushed predicates, so only rows in
+    range are read; the counts come from the same scan when the result is written or collected.
+    """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    from lathe.functions.games import parse_game
+
+    obs = Observation("games_quality")
+    in_range = G.filter_time_range(games.select("time", "game"), start, end).observe(
+        obs, F.count(F.lit(1)).alias("rows"), F.count_if(~parse_game("game")["ok"]).alias("malformed"))
+    result = G.rank_standings(G.win_rates(G.team_tally(G.game_outcomes(in_range))))
+    return result.select("team", "wins", "games", "win_rate", "rank"), obs
+
+
+def parse_games_with_quarantine(spark: SparkSession, tables_dir: str, quarantine_table: str,
+                                quarantine_path: str | None = None) -> DataFrame:
+    """Parsed games; rows whose score string does not parse are appended to ``quarantine_table``."""
+    from lathe.sources import catalog
+
+    parsed, malformed = G.parse_games(_games(spark, tables_dir))
+    catalog.save_table(malformed, quarantine_table, mode="append", path=quarantine_path)
+    return parsed
+
+
 def team_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.team_tally(G.game_outcomes(_games(spark, tables_dir).select("time", "game")))
 
