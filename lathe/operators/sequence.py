@@ -19,7 +19,10 @@ def with_global_offsets(df: DataFrame, order: list[str], weight: str, out: str =
     ``order`` must be a total order (no ties).  The range assignment is pinned with a reliable
     checkpoint so that the count and numbering passes see the same ranges.
     """
+    from lathe.session import work_root
+
     spark = df.sparkSession
+    work_root(spark)  # makes sure the checkpoint folder is known
     n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)

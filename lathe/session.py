@@ -41,10 +41,21 @@ def build_session(app: str = "lathe", master: str | None = None, checkpoint_dir:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder named by ``spark.checkpoint.dir`` (also the RDD checkpoint folder).
+
+    A cluster must name shared storage.  Only a local-mode session, where every task runs on
+    this machine, falls back to a fresh scratch folder when the setting is absent.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="lathe-work-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
