@@ -220,3 +220,43 @@ def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def convert_epoch_seconds(spark: SparkSession, tables_dir: str, zone: str = "+08:00") -> DataFrame:
     return G.convert_epoch_seconds(_games(spark, tables_dir), zone)
+
+
+def team_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win rate per team over the season range; a winless team has 0.0, one with only ties is absent."""
+    return team_standings(spark, tables_dir).select("team", "win_rate")
+
+
+def rank_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All teams of the season range ordered by win rate, with the order as ``rank``."""
+    return team_standings(spark, tables_dir).select("team", "win_rate", "rank")
+
+
+def extract_name_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each game string's two halves as name and score text ('' where a half has none).
+
+    Aliases are rewritten first, so a name starting with digits cannot run into a score.
+    """
+    from pyspark.sql import functions as F
+
+    from lathe.functions.games import NAME_PATTERN, SCORE_PATTERN, normalize_aliases
+
+    parts = F.split(normalize_aliases("game"), "-", -1)
+    first, second = F.get(parts, 0), F.get(parts, 1)
+    return _games(spark, tables_dir).select(
+        "game",
+        F.regexp_extract(first, NAME_PATTERN, 0).alias("one"),
+        F.regexp_extract(first, SCORE_PATTERN, 0).alias("score1"),
+        F.regexp_extract(second, NAME_PATTERN, 0).alias("two"),
+        F.regexp_extract(second, SCORE_PATTERN, 0).alias("score2"),
+    )
+
+
+TEAM_WIN_RATE_SQL = f"SELECT team, win_rate FROM ({TEAM_STANDINGS_SQL})"
+RANK_STANDINGS_SQL = f"SELECT team, win_rate, rank FROM ({TEAM_STANDINGS_SQL})"
+EXTRACT_NAME_SCORE_SQL = """
+SELECT game,
+  regexp_extract(parts[1], '[\\x{4E00}-\\x{9FFF}]+', 0) AS one, regexp_extract(parts[1], '[0-9]+', 0) AS score1,
+  regexp_extract(parts[2], '[\\x{4E00}-\\x{9FFF}]+', 0) AS two, regexp_extract(parts[2], '[0-9]+', 0) AS score2
+FROM (SELECT game, string_split(replace(game, '76人', '七六人'), '-') AS parts FROM games)
+"""

@@ -115,3 +115,56 @@ def format_epoch_millis(spark: SparkSession, tables_dir: str, zone: str = "Asia/
 
 def topic_slot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.topic_slot_features(_messages(spark, tables_dir))
+
+
+def parse_timestamps(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shanghai",
+                     pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Message stamps rendered as wall-clock text, parsed back strictly with the same pattern.
+
+    ``parsed_at`` is the wall clock (``TIMESTAMP_NTZ``); ``epoch_s`` reads it in ``zone`` again,
+    which gives the stamp's whole second.
+    """
+    from pyspark.sql import functions as F
+
+    from lathe.functions.times import format_epoch_millis, parse_wall_clock, wall_clock_to_epoch_seconds
+
+    text = _messages(spark, tables_dir).select(
+        "topic", "partition", "offset", format_epoch_millis("ts_ms", zone, pattern).alias("ts_text"))
+    parsed = text.withColumn("parsed_at", parse_wall_clock("ts_text", pattern))
+    return parsed.withColumn("epoch_s", wall_clock_to_epoch_seconds(F.col("parsed_at"), zone))
+
+
+PARSE_TIMESTAMPS_SQL = """
+SELECT topic, "partition", "offset",
+       strftime(make_timestamp(ts_ms * 1000) + INTERVAL 8 HOUR, '%Y-%m-%d %H:%M:%S') AS ts_text,
+       date_trunc('second', make_timestamp(ts_ms * 1000) + INTERVAL 8 HOUR) AS parsed_at,
+       CAST(floor(ts_ms / 1000) AS BIGINT) AS epoch_s
+FROM signal_messages
+"""
+
+
+def sink_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+               table: str | None = None) -> DataFrame:
+    """Decoded readings of the message dump saved as a new catalog table, read back."""
+    from lathe.session import new_table_name, new_work_dir
+    from lathe.sources import catalog
+
+    d = work_dir or new_work_dir(spark, "decoded-table")
+    table = table or new_table_name("decoded_readings")
+    catalog.save_table(M.decode_messages(_messages(spark, tables_dir), dedupe=True), table, path=d)
+    return spark.table(table)
+
+
+SINK_TABLE_SQL = DECODE_READINGS_SQL
+
+
+def publish_messages(spark: SparkSession, tables_dir: str, topic: str = "spindle-raw", fmt: str = "kafka",
+                     options: dict[str, str] | None = None, path: str | None = None) -> DataFrame:
+    """Publish the value of every message of ``topic`` (each message once), without a key."""
+    from pyspark.sql import functions as F
+
+    from lathe.sources.messages import publish
+
+    msgs = M.dedupe_messages(_messages(spark, tables_dir).filter(F.col("topic") == topic), ["value"])
+    publish(msgs, topic, fmt=fmt, options=options, path=path)
+    return msgs.select("value")

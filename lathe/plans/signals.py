@@ -152,3 +152,64 @@ def export_slot_features(spark: SparkSession, tables_dir: str, url: str, table:
     append_jdbc(features, url, table, properties)
     malformed = int(obs.get["malformed"])
     return features, malformed
+
+
+def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings table's three text columns, as the feature job selects them."""
+    return _readings(spark, tables_dir)
+
+
+def _one_feature(spark: SparkSession, tables_dir: str, column: str) -> DataFrame:
+    return _features(spark, tables_dir).select("time_slot", column)
+
+
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.readings_features(_readings(spark, tables_dir))
+
+
+def slot_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean reading per slot (sum / count) of the well-formed rows."""
+    return _one_feature(spark, tables_dir, "average_value")
+
+
+def slot_min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Smallest reading per slot."""
+    return _one_feature(spark, tables_dir, "min_value")
+
+
+def slot_max(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest reading per slot."""
+    return _one_feature(spark, tables_dir, "max_value")
+
+
+def slot_rms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Root mean square per slot: square root of the mean of squares, not centred."""
+    return _one_feature(spark, tables_dir, "root_mean_square")
+
+
+def sink_partition(spark: SparkSession, tables_dir: str, partition: str = "2015-04-03",
+                   work_dir: str | None = None, table: str | None = None) -> DataFrame:
+    """Append the readings rows (``id, value``) to one static ``date`` partition of a catalog table.
+
+    The table (``id string, value string`` partitioned by ``date string``) is created at
+    ``work_dir`` when absent; partition folders written there directly are registered afterwards.
+    """
+    from lathe.session import new_table_name, new_work_dir
+    from lathe.sources import catalog
+
+    d = work_dir or new_work_dir(spark, "readings-by-date")
+    table = table or new_table_name("readings_by_date")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id STRING, value STRING, date STRING) "
+              f"USING parquet PARTITIONED BY (date) LOCATION '{d}'")
+    catalog.insert_into_partition(spark, _readings(spark, tables_dir).select("id", "value"), table,
+                                  {"date": partition})
+    catalog.register_partitions(spark, table)
+    return spark.table(table)
+
+
+SCAN_TABLE_SQL = "SELECT id, date, value FROM readings"
+SLOT_MEAN_SQL = f"SELECT time_slot, average_value FROM ({SLOT_FEATURES_SQL})"
+SLOT_MIN_SQL = f"SELECT time_slot, min_value FROM ({SLOT_FEATURES_SQL})"
+SLOT_MAX_SQL = f"SELECT time_slot, max_value FROM ({SLOT_FEATURES_SQL})"
+SLOT_RMS_SQL = f"SELECT time_slot, root_mean_square FROM ({SLOT_FEATURES_SQL})"
+SINK_PARTITION_SQL = "SELECT id, value, '2015-04-03' AS date FROM readings"

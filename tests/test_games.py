@@ -24,6 +24,9 @@ CASES = [
     (P.head_to_head, P.HEAD_TO_HEAD_SQL),
     (P.check_game_rows, P.CHECK_GAME_ROWS_SQL),
     (P.convert_epoch_seconds, P.CONVERT_EPOCH_SECONDS_SQL),
+    (P.team_win_rate, P.TEAM_WIN_RATE_SQL),
+    (P.rank_standings, P.RANK_STANDINGS_SQL),
+    (P.extract_name_score, P.EXTRACT_NAME_SCORE_SQL),
 ]
 
 

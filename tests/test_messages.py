@@ -17,6 +17,8 @@ CASES = [
     (J.partition_offset_summary, J.PARTITION_OFFSET_SUMMARY_SQL),
     (J.format_epoch_millis, J.FORMAT_EPOCH_MILLIS_SQL),
     (J.topic_slot_features, J.TOPIC_SLOT_FEATURES_SQL),
+    (J.parse_timestamps, J.PARSE_TIMESTAMPS_SQL),
+    (J.sink_table, J.SINK_TABLE_SQL),
 ]
 
 

@@ -17,6 +17,12 @@ CASES = [
     (S.quarantine_bad_readings, S.QUARANTINE_READINGS_SQL),
     (S.dedupe_feature_archive, S.DEDUPE_FEATURE_ARCHIVE_SQL),
     (S.merge_slot_features, S.MERGE_SLOT_FEATURES_SQL),
+    (S.scan_table, S.SCAN_TABLE_SQL),
+    (S.slot_mean, S.SLOT_MEAN_SQL),
+    (S.slot_min, S.SLOT_MIN_SQL),
+    (S.slot_max, S.SLOT_MAX_SQL),
+    (S.slot_rms, S.SLOT_RMS_SQL),
+    (S.sink_partition, S.SINK_PARTITION_SQL),
 ]
 
 

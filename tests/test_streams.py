@@ -88,3 +88,16 @@ def test_restart_resumes_without_repeats(spark, odd):
     want = rows_of(BM.topic_slot_features(spark, odd).filter("topic = 'spindle-raw'").drop("topic", "messages"))
     assert got == want
     assert len(os.listdir(f"{work}/ck/commits")) >= 2
+
+
+def test_source_and_resume(spark, odd):
+    assert rows_of(ST.stream_source(spark, odd)) == duck_rows(ST.STREAM_SOURCE_SQL, odd, ["signal_messages"])
+    assert rows_of(ST.stream_resume(spark, odd)) == duck_rows(ST.STREAM_RESUME_SQL, odd, ["signal_messages"])
+
+
+def test_published_messages(spark, odd):
+    out = tempfile.mkdtemp(prefix="lathe-topic-")
+    published = BM.publish_messages(spark, odd, "spindle-raw", fmt="json", path=out)
+    back = spark.read.schema("value string").json(f"{out}/topic=spindle-raw")
+    assert rows_of(back) == rows_of(published)
+    assert back.count() == BM.dedupe_messages(spark, odd).filter("topic = 'spindle-raw'").count()
