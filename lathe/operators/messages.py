@@ -58,14 +58,14 @@ def quarantine_messages(messages: DataFrame, dedupe: bool = False) -> DataFrame:
 
 
 def _ranged(messages: DataFrame, offsets_per_range: int, columns: list[str]) -> DataFrame:
-    """Deduplicated messages with their offset range, clustered by (topic, partition, range).
+    """Deduplicated messages (key, ``columns``) with their offset range.
 
-    Hash-partitioning on the range key first lets the deduplication and the per-range window
-    share one shuffle.
+    The ``distinct`` collapses copies map-side before its shuffle, so a message copied many times
+    costs one row per task; the per-range window then shuffles distinct messages only, at most
+    ``offsets_per_range`` per range.
     """
-    ranged = messages.select(
-        *KEY, *columns, F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range_id"))
-    return ranged.repartition("topic", "partition", "range_id").distinct()
+    return messages.select(
+        *KEY, *columns, F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range_id")).distinct()
 
 
 def retried_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSETS_PER_RANGE) -> DataFrame:
