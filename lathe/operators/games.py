@@ -128,6 +128,29 @@ def home_away_splits(games: DataFrame, aliases: Mapping[str, str] | None = None)
     )
 
 
+def home_advantage_by_season(games: DataFrame, aliases: Mapping[str, str] | None = None,
+                             start_month: int = 7) -> DataFrame:
+    """League-wide home and away records per season, from each row's own result and home/away.
+
+    ``home_win_rate`` is home wins over home wins and losses (ties left out); a value above 0.5
+    means home teams win more often that season.
+    """
+    res, hosts = F.col("result"), F.col("hosts")
+    rows = games.filter(F.col("time").isNotNull() & hosts.isNotNull() & res.isNotNull())
+    tally = (
+        rows.withColumn("season", season_label("time", start_month))
+        .groupBy("season")
+        .agg(F.count_if((hosts == HOME) & (res == WIN)).alias("home_wins"),
+             F.count_if((hosts == HOME) & (res == LOSS)).alias("home_losses"),
+             F.count_if((hosts == AWAY) & (res == WIN)).alias("away_wins"),
+             F.count_if((hosts == AWAY) & (res == LOSS)).alias("away_losses"),
+             F.count_if(res == TIE).alias("ties"))
+    )
+    return tally.withColumn(
+        "home_win_rate",
+        F.try_divide(F.col("home_wins"), F.col("home_wins") + F.col("home_losses")).cast("double"))
+
+
 def _game_groups(games: DataFrame, aliases: Mapping[str, str] | None) -> DataFrame:
     """Rows with a time and a well-formed game, with the parsed struct."""
     return with_parsed(games.filter(F.col("time").isNotNull()), aliases).filter(F.col("p.ok"))

@@ -260,3 +260,23 @@ SELECT game,
   regexp_extract(parts[2], '[\\x{4E00}-\\x{9FFF}]+', 0) AS two, regexp_extract(parts[2], '[0-9]+', 0) AS score2
 FROM (SELECT game, string_split(replace(game, '76人', '七六人'), '-') AS parts FROM games)
 """
+
+
+def home_advantage_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season: home and away wins and losses, ties, and the home win rate."""
+    return G.home_advantage_by_season(_games(spark, tables_dir))
+
+
+HOME_ADVANTAGE_BY_SEASON_SQL = """
+SELECT CAST(CASE WHEN month(time) >= 7 THEN year(time) ELSE year(time) - 1 END AS INTEGER)::VARCHAR || '-' ||
+       lpad(((CASE WHEN month(time) >= 7 THEN year(time) ELSE year(time) - 1 END + 1) % 100)::VARCHAR, 2, '0') AS season,
+       CAST(count_if(hosts = '主' AND result = '胜') AS BIGINT) AS home_wins,
+       CAST(count_if(hosts = '主' AND result = '负') AS BIGINT) AS home_losses,
+       CAST(count_if(hosts = '客' AND result = '胜') AS BIGINT) AS away_wins,
+       CAST(count_if(hosts = '客' AND result = '负') AS BIGINT) AS away_losses,
+       CAST(count_if(result = '平') AS BIGINT) AS ties,
+       CASE WHEN count_if(hosts = '主' AND result IN ('胜', '负')) = 0 THEN NULL
+            ELSE count_if(hosts = '主' AND result = '胜') / count_if(hosts = '主' AND result IN ('胜', '负')) END
+         AS home_win_rate
+FROM games WHERE time IS NOT NULL AND hosts IS NOT NULL AND result IS NOT NULL GROUP BY 1
+"""

@@ -27,6 +27,7 @@ CASES = [
     (P.team_win_rate, P.TEAM_WIN_RATE_SQL),
     (P.rank_standings, P.RANK_STANDINGS_SQL),
     (P.extract_name_score, P.EXTRACT_NAME_SCORE_SQL),
+    (P.home_advantage_by_season, P.HOME_ADVANTAGE_BY_SEASON_SQL),
 ]
 
 
