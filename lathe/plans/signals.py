@@ -148,7 +148,6 @@ def export_slot_features(spark: SparkSession, tables_dir: str, url: str, table:
     from lathe.sources.jdbc import append_jdbc
 
     features, obs = observed_slot_features(spark, tables_dir)
-    features = features.persist()
     append_jdbc(features, url, table, properties)
     malformed = int(obs.get["malformed"])
     return features, malformed
