@@ -9,7 +9,7 @@ from lathe.functions.validate import is_well_formed_reading_row
 from lathe.operators import readings as R
 from lathe.sources.tables import read_table
 
-# DuckDB statement of a well-formed readings row; shared by the reference queries below.
+# DuckDB statement of a well-formed readings row; shared by the DuckDB statements below.
 WELL_FORMED_READING_SQL = (
     "regexp_full_match(id, '[0-9]') AND regexp_full_match(date, '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
     "AND regexp_full_match(value, '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
