@@ -136,7 +136,11 @@ def _games(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def team_standings(spark: SparkSession, tables_dir: str, start: str = G.DEFAULT_START,
                    end: str = G.DEFAULT_END) -> DataFrame:
-    """Teams ranked by win rate over games strictly inside the season range."""
+    """Teams ranked by win rate over games strictly inside the season range.
+
+    Only the range is read from the source (pushed filters); ``observed_standings`` also counts
+    the malformed games left out, in the same scan.
+    """
     return G.standings(_games(spark, tables_dir), start, end)
 
 
@@ -176,7 +180,11 @@ def game_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.game_outcomes(_games(spark, tables_dir)).select("time", "team", "opponent", "points", "against", "won")
 
 
-def parse_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+def parse_games(spark: SparkSession, tables_dir: str, quarantine_table: str | None = None,
+                quarantine_path: str | None = None) -> DataFrame:
+    """Parsed games; with ``quarantine_table`` the rows that do not parse are appended to it."""
+    if quarantine_table:
+        return parse_games_with_quarantine(spark, tables_dir, quarantine_table, quarantine_path)
     return G.parse_games(_games(spark, tables_dir))[0]
 
 

@@ -68,8 +68,15 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "readings").select("id", "date", "value")
 
 
-def slot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One feature row per time slot of the well-formed readings."""
+def slot_features(spark: SparkSession, tables_dir: str, jdbc_url: str | None = None,
+                  jdbc_table: str = "slot_features", jdbc_properties: dict[str, str] | None = None) -> DataFrame:
+    """One feature row per time slot of the well-formed readings.
+
+    With ``jdbc_url`` the rows are also appended to ``jdbc_table`` in that database and the number
+    of malformed readings rows left out is logged (see ``export_slot_features``).
+    """
+    if jdbc_url:
+        return export_slot_features(spark, tables_dir, jdbc_url, jdbc_table, jdbc_properties)[0]
     return R.readings_features(_readings(spark, tables_dir))
 
 
@@ -147,9 +154,13 @@ def export_slot_features(spark: SparkSession, tables_dir: str, url: str, table:
     """
     from lathe.sources.jdbc import append_jdbc
 
+    import logging
+
     features, obs = observed_slot_features(spark, tables_dir)
     append_jdbc(features, url, table, properties)
     malformed = int(obs.get["malformed"])
+    logging.getLogger("lathe").info("slot features: %d of %d readings rows left out as malformed",
+                                    malformed, int(obs.get["rows"]))
     return features, malformed
 
 
