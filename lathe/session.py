@@ -20,10 +20,26 @@ SCALE_DEFAULTS: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+    """Shuffle and scan settings for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input (adaptive execution
+    then coalesces small ones and splits skewed ones), and scans read splits of that size.
+    """
+    n = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(n),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
 def build_session(app: str = "lathe", master: str | None = None, checkpoint_dir: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution and RocksDB streaming state; extra ``conf`` wins."""
