@@ -208,10 +208,3 @@ def convert_epoch_seconds(games: DataFrame, zone: str = "+08:00") -> DataFrame:
     epoch = wall_clock_to_epoch_seconds("time", zone)
     return games.select("name", "time", epoch.alias("epoch_s")).withColumn(
         "back", epoch_seconds_to_wall_clock("epoch_s", zone))
-
-
-__all__ = [
-    "AWAY", "HOME", "filter_time_range", "count_rows", "normalize_game_aliases", "parse_games",
-    "game_outcomes", "team_tally", "win_rates", "rank_standings", "standings", "standings_by_season",
-    "home_away_splits", "canonical_games", "check_game_rows", "head_to_head", "convert_epoch_seconds",
-]

@@ -9,7 +9,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from lathe.functions.games import parse_game
 from lathe.functions.text import words

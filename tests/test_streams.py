@@ -5,12 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from lathe.plans import games as BG
 from lathe.plans import messages as BM
-from lathe.plans import signals as BS
 from lathe.plans import streams as ST
 from lathe.plans import words as BW
 from lathe.streaming import jobs as S
