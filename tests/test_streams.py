@@ -99,3 +99,27 @@ def test_published_messages(spark, odd):
     back = spark.read.schema("value string").json(f"{out}/topic=spindle-raw")
     assert rows_of(back) == rows_of(published)
     assert back.count() == BM.dedupe_messages(spark, odd).filter("topic = 'spindle-raw'").count()
+
+
+def test_changelog_compaction(spark, odd):
+    """A snapshot plus the batches after it reads the same as the whole changelog."""
+    from lathe.streaming.sinks import compact_changelog
+
+    src = tempfile.mkdtemp(prefix="lathe-src-")
+    work = tempfile.mkdtemp(prefix="lathe-work-")
+    msgs = spark.read.parquet(f"{odd}/text_messages.parquet")
+    schema = msgs.schema
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*")
+        q = S.start_running(S.word_total_state(stream), f"{work}/out", f"{work}/ck", {"availableNow": True})
+        run_until_caught_up(q)
+
+    msgs.filter("partition < 2").write.parquet(f"{src}/part=1")
+    run()
+    before = rows_of(latest(spark, f"{work}/out", ["word"]))
+    assert compact_changelog(spark, f"{work}/out", ["word"]) is not None
+    assert rows_of(latest(spark, f"{work}/out", ["word"])) == before
+    msgs.write.parquet(f"{src}/part=2")
+    run()
+    assert rows_of(latest(spark, f"{work}/out", ["word"])) == rows_of(BW.word_count(spark, odd))
