@@ -18,5 +18,7 @@ def test_lists_jobs(capsys):
 def test_runs_a_job(spark, sf):
     out = tempfile.mkdtemp(prefix="lathe-cli-") + "/features"
     assert main(["run", "slot_features", sf, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == spark.read.parquet(f"{sf}/readings.parquet").select("id").filter(
-        "id rlike '^[0-9]$'").distinct().count()
+    from lathe.plans.signals import slot_features
+    from tests.conftest import rows_of
+
+    assert rows_of(spark.read.parquet(out)) == rows_of(slot_features(spark, sf))
