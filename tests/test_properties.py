@@ -122,3 +122,29 @@ def test_late_and_retry_match_sequential_scan(spark, stamps, copies):
         got_retry = {(r.partition, r.offset, r.previous_offset) for r in retried_messages(df, width).collect()}
         assert got_late == late
         assert got_retry == retry
+
+
+@SETTINGS
+@given(st.lists(st.integers(0, 2**41), min_size=20, max_size=200),
+       st.sampled_from(["Asia/Shanghai", "America/New_York", "UTC", "+08:00"]))
+def test_epoch_formatting_agrees_with_zoneinfo(spark, millis, zone):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from lathe.functions.times import format_epoch_millis, wall_clock_to_epoch_seconds, parse_wall_clock
+
+    tz = dt.timezone(dt.timedelta(hours=8)) if zone == "+08:00" else ZoneInfo(zone)
+    df = spark.createDataFrame([(m,) for m in millis], "ms long")
+    text = format_epoch_millis("ms", zone)
+    got = [(r.t, r.e) for r in df.select(text.alias("t"), wall_clock_to_epoch_seconds(
+        parse_wall_clock(text), zone).alias("e")).collect()]
+    want = []
+    for m in millis:
+        local = dt.datetime.fromtimestamp(m // 1000, tz)
+        want.append(local.strftime("%Y-%m-%d %H:%M:%S"))
+    assert [t for t, _ in got] == want
+    # Reading the wall clock back gives the whole second, except in a repeated (DST fold) hour.
+    for (t, e), m in zip(got, millis):
+        local = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
+        if zone in ("UTC", "+08:00", "Asia/Shanghai") and local.year >= 1992:
+            assert e == m // 1000
