@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lathe.functions.times import epoch_millis_to_wall_clock
+from lathe.functions.times import epoch_millis_to_wall_clock, format_wall_clock
 from lathe.functions.validate import is_well_formed_line, line_parts
 from lathe.operators import games as G
 from lathe.operators import messages as M
@@ -70,7 +70,7 @@ def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, pat
     New micro-batches add files to their day folders; existing partitions are never rewritten.
     """
     src = _source(stream, topic, dedupe)
-    day = F.date_format(epoch_millis_to_wall_clock("ts_ms", zone), "yyyy-MM-dd")
+    day = format_wall_clock(epoch_millis_to_wall_clock("ts_ms", zone), "yyyy-MM-dd")
     rows = src.filter(is_well_formed_line("value")).select(
         *[line_parts("value")[k].alias(n) for k, n in (("slot", "id"), ("token", "date"), ("reading", "value"))],
         day.alias("load_date"),

@@ -148,3 +148,32 @@ def test_epoch_formatting_agrees_with_zoneinfo(spark, millis, zone):
         local = dt.datetime.strptime(t, "%Y-%m-%d %H:%M:%S")
         if zone in ("UTC", "+08:00", "Asia/Shanghai") and local.year >= 1992:
             assert e == m // 1000
+
+
+def test_conversions_ignore_session_zone(spark, odd):
+    """The same rows under UTC and under a zone with DST gaps."""
+    from lathe.plans import captures, games, messages
+    from tests.conftest import rows_of
+
+    jobs = [messages.format_epoch_millis, messages.parse_timestamps, games.convert_epoch_seconds,
+            captures.parse_capture_times, captures.late_capture_files]
+    before = [rows_of(j(spark, odd)) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = [rows_of(j(spark, odd)) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
+
+
+def test_wall_clock_formatting(spark):
+    from pyspark.sql import functions as F
+
+    from lathe.functions.times import format_wall_clock
+
+    df = spark.createDataFrame([("2018-03-11 02:33:26.123456",), ("0999-01-02 03:04:05",), (None,)], "t string")
+    w = F.col("t").cast("timestamp_ntz")
+    got = [tuple(r) for r in df.select(format_wall_clock(w), format_wall_clock(w, "yyyy-MM-dd'T'HH:mm:ss.SSS"),
+                                       format_wall_clock(w, "yy/M/d")).collect()]
+    assert got == [("2018-03-11 02:33:26", "2018-03-11T02:33:26.123", "18/3/11"),
+                   ("0999-01-02 03:04:05", "0999-01-02T03:04:05.000", "99/1/2"), (None, None, None)]
