@@ -288,3 +288,29 @@ SELECT CAST(CASE WHEN month(time) >= 7 THEN year(time) ELSE year(time) - 1 END A
          AS home_win_rate
 FROM games WHERE time IS NOT NULL AND hosts IS NOT NULL AND result IS NOT NULL GROUP BY 1
 """
+
+
+def games_in_range_from_database(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                                 slice_column: str = "EPOCH_S", start: str = G.DEFAULT_START,
+                                 end: str = G.DEFAULT_END, zone: str = "+08:00", slices: int = 2) -> DataFrame:
+    """Game rows strictly inside the range, read from a database table in parallel slices.
+
+    The slices split ``slice_column`` (epoch seconds of the game time) between the range's ends;
+    like all JDBC bounds they only place the slices, so the range itself is a filter on ``time``,
+    which Spark sends to the database.  Column names are returned in lower case.
+    """
+    import datetime as dt
+
+    from lathe.sources.jdbc import read_jdbc
+
+    def epoch(text: str) -> int:
+        sign = -1 if zone.startswith("-") else 1
+        hours, minutes = (int(x) for x in zone[1:].split(":"))
+        offset = dt.timedelta(hours=hours, minutes=minutes) * sign
+        return int((dt.datetime.fromisoformat(text) - offset).replace(tzinfo=dt.timezone.utc).timestamp())
+
+    raw = read_jdbc(spark, url, table, {**(properties or {}), "preferTimestampNTZ": "true"},
+                    partition_column=slice_column, lower_bound=epoch(start), upper_bound=epoch(end),
+                    num_partitions=slices)
+    games = raw.toDF(*[c.lower() for c in raw.columns]).select("name", "time", "result", "hosts", "game")
+    return G.filter_time_range(games, start, end)

@@ -83,3 +83,14 @@ def test_parse_games_quarantine(spark, odd):
     parsed = G.parse_games_with_quarantine(spark, odd, "games_quarantine", f"{d}/q")
     total = spark.read.parquet(f"{odd}/games.parquet").count()
     assert parsed.count() + spark.table("games_quarantine").count() == total
+
+
+def test_games_in_range_read_in_slices(spark, odd):
+    from lathe.functions.times import wall_clock_to_epoch_seconds
+
+    url = _derby_url()
+    games = spark.read.parquet(f"{odd}/games.parquet").withColumn("epoch_s", wall_clock_to_epoch_seconds(F.col("time")))
+    append_jdbc(games.toDF(*[c.upper() for c in games.columns]), url, "GAMES", DERBY)
+    got = G.games_in_range_from_database(spark, url, "GAMES", DERBY)
+    assert got.rdd.getNumPartitions() == 2
+    assert rows_of(got) == rows_of(G.filter_time_range(spark, odd))
