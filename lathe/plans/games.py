@@ -173,10 +173,12 @@ def parse_games_with_quarantine(spark: SparkSession, tables_dir: str, quarantine
 
 
 def team_tally(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time wins and games per team over every parsable game row."""
     return G.team_tally(G.game_outcomes(_games(spark, tables_dir).select("time", "game")))
 
 
 def game_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome row per team of every parsed, untied game row."""
     return G.game_outcomes(_games(spark, tables_dir)).select("time", "team", "opponent", "points", "against", "won")
 
 
@@ -189,44 +191,54 @@ def parse_games(spark: SparkSession, tables_dir: str, quarantine_table: str | No
 
 
 def malformed_games(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game rows whose score string does not parse."""
     return G.parse_games(_games(spark, tables_dir))[1]
 
 
 def normalize_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Game rows with team aliases rewritten to canonical names."""
     return G.normalize_game_aliases(_games(spark, tables_dir))
 
 
 def filter_time_range(spark: SparkSession, tables_dir: str, start: str = G.DEFAULT_START,
                       end: str = G.DEFAULT_END) -> DataFrame:
+    """Game rows strictly inside the season range."""
     return G.filter_time_range(_games(spark, tables_dir), start, end)
 
 
 def count_games(spark: SparkSession, tables_dir: str, start: str = G.DEFAULT_START,
                 end: str = G.DEFAULT_END) -> DataFrame:
+    """Number of game rows strictly inside the season range, malformed games and ties included."""
     return G.count_rows(G.filter_time_range(_games(spark, tables_dir).select("time"), start, end))
 
 
 def standings_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win-rate standings of every season, ranked within the season."""
     return G.standings_by_season(_games(spark, tables_dir))
 
 
 def home_away_splits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team and home/away: wins, losses, ties and win rate from the rows' own results."""
     return G.home_away_splits(_games(spark, tables_dir))
 
 
 def games_canonical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per game with both teams, both scores and its number of rows."""
     return G.canonical_games(_games(spark, tables_dir))
 
 
 def check_game_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Games whose rows are not one per team, repeat, or disagree with the score."""
     return G.check_game_rows(_games(spark, tables_dir))
 
 
 def head_to_head(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wins and games of every team against every opponent, each game counted once."""
     return G.head_to_head(_games(spark, tables_dir))
 
 
 def convert_epoch_seconds(spark: SparkSession, tables_dir: str, zone: str = "+08:00") -> DataFrame:
+    """Game times as epoch seconds (wall clock read at UTC+8) and back, for a round-trip check."""
     return G.convert_epoch_seconds(_games(spark, tables_dir), zone)
 
 

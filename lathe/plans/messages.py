@@ -85,35 +85,43 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal messages with each topic, partition and offset once."""
     return M.dedupe_messages(_messages(spark, tables_dir))
 
 
 def decode_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Well-formed signal messages decoded into slot, token and reading text."""
     return M.decode_messages(_messages(spark, tables_dir), dedupe=True)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signal messages that do not decode, with the first reason."""
     return M.quarantine_messages(_messages(spark, tables_dir), dedupe=True)
 
 
 def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages repeating the value of the previous message of their partition (producer retries)."""
     return M.retried_messages(_messages(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped earlier than an earlier-offset message of their partition, and by how much."""
     return M.late_messages(_messages(spark, tables_dir))
 
 
 def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages, offset range, missing offsets, stamp range, null values."""
     return M.partition_offset_summary(_messages(spark, tables_dir))
 
 
 def format_epoch_millis(spark: SparkSession, tables_dir: str, zone: str = "Asia/Shanghai",
                         pattern: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Message stamps as wall-clock text in a time zone (default Asia/Shanghai)."""
     return M.format_message_times(_messages(spark, tables_dir), zone, pattern)
 
 
 def topic_slot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and slot: reading features and message count, each message once."""
     return M.topic_slot_features(_messages(spark, tables_dir))
 
 

@@ -95,30 +95,37 @@ def observed_slot_features(spark: SparkSession, tables_dir: str):
 
 
 def quarantine_bad_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings rows that do not convert, with the first reason."""
     return R.quarantine_readings(_readings(spark, tables_dir))
 
 
 def cast_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings (float slot, double token, double reading) of the rows that convert."""
     return R.cast_readings(_readings(spark, tables_dir))
 
 
 def distinct_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct time slots of the well-formed readings, with their row counts."""
     return R.distinct_slots(_readings(spark, tables_dir))
 
 
 def filter_slot(spark: SparkSession, tables_dir: str, slot: float = 8) -> DataFrame:
+    """Typed readings of one time slot (default 8)."""
     return R.filter_slot(_readings(spark, tables_dir), slot)
 
 
 def approx_slot_percentiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Per slot: approximate median and 95th percentile of readings, and the exact count."""
     return R.slot_percentiles(R.cast_readings(_readings(spark, tables_dir)), accuracy)
 
 
 def preview_table(spark: SparkSession, tables_dir: str, rows: int = 3) -> DataFrame:
+    """Three rows of the readings table."""
     return R.preview(_readings(spark, tables_dir), rows)
 
 
 def dedupe_feature_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature archive rows without exact repeats."""
     return R.dedupe_features(read_table(spark, tables_dir, "feature_archive"))
 
 

@@ -33,20 +33,25 @@ def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every word over all text messages, each message once."""
     return W.word_counts(_texts(spark, tables_dir))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k (default 20) most frequent words of each topic."""
     return W.top_words(_texts(spark, tables_dir), k)
 
 
 def filter_not_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text messages holding a character above U+0020."""
     return W.not_blank(_texts(spark, tables_dir))
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: estimated distinct words (within a few percent) and exact word occurrences."""
     return W.approx_distinct_words(_texts(spark, tables_dir))
 
 
 def heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Words making up at least one percent of all words, with estimated counts."""
     return W.heavy_hitters(_texts(spark, tables_dir), share)
