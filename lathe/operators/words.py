@@ -58,20 +58,6 @@ def approx_distinct_words(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _summarise(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction of exact counts to at most ``capacity`` counters.
-
-    Every counter drops by the (capacity+1)-th largest count; counters that reach zero go.  Each
-    estimate then undercounts by at most ``total / (capacity + 1)``.
-    """
-    if len(counts) <= capacity:
-        return counts
-    top = counts.nlargest(capacity + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:-1] - cut
-    return kept[kept > 0]
-
-
 def heavy_hitters(messages: DataFrame, share: float = 0.01, slack: float = 0.001) -> DataFrame:
     """Words making up at least ``share`` of all occurrences, with estimated counts.
 
@@ -84,6 +70,20 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01, slack: float = 0.001
     capacity = int(-(-2 // slack))
     occurrences = message_words(messages)
 
+    # Both helpers are nested so that they travel to the Python workers by value.
+    def _summarise(counts: pd.Series, capacity: int) -> pd.Series:
+        """Misra-Gries reduction of exact counts to at most ``capacity`` counters.
+
+        Every counter drops by the (capacity+1)-th largest count; counters that reach zero go.
+        Each estimate then undercounts by at most ``total / (capacity + 1)``.
+        """
+        if len(counts) <= capacity:
+            return counts
+        top = counts.nlargest(capacity + 1)
+        cut = top.iloc[-1]
+        kept = top.iloc[:-1] - cut
+        return kept[kept > 0]
+
     def summarise(batches):
         acc: pd.Series | None = None
         for pdf in batches:

@@ -75,7 +75,8 @@ def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, pat
         *[line_parts("value")[k].alias(n) for k, n in (("slot", "id"), ("token", "date"), ("reading", "value"))],
         day.alias("load_date"),
     )
-    return (rows.writeStream.partitionBy("load_date").option("path", path)
+    # One task per day folder in each micro-batch, rather than one file per day from every task.
+    return (rows.repartition("load_date").writeStream.partitionBy("load_date").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**dict(trigger or FIVE_SECONDS)).toTable(table))
 
 
