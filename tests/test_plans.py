@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from lathe.plans import games, players, signals
@@ -34,3 +36,24 @@ def test_only_needed_columns_are_read(spark, sf):
 def test_standout_lists_are_limited_before_the_shuffle(spark, sf):
     plan = _plan(players.standout_teams(spark, sf))
     assert "WindowGroupLimit" in plan
+
+
+def test_partition_order_checks_window_per_offset_range(spark, sf):
+    """No window is keyed by the topic partition alone over raw messages."""
+    from lathe.plans import messages
+
+    for job in (messages.retried_messages, messages.late_messages):
+        plan = _plan(job(spark, sf))
+        specs = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
+        assert specs and any("range_id" in spec for spec in specs), plan
+        # Windows over whole topic partitions only ever see the per-range summary.
+        for spec in specs:
+            if "range_id" not in spec:
+                assert "offset" not in spec
+
+
+def test_top_words_limit_runs_before_the_shuffle(spark, sf):
+    from lathe.plans import words
+
+    plan = _plan(words.top_words(spark, sf))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
