@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm.arrow_text import map_batches, shingle_hashes, text_chunks, word_hashes
@@ -101,8 +101,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         .select("a", "b", "one", "two"), compare, "a long, b long")
 
 
-def _similar_size(percent: int):
-    return (100 * F.least("n", "lead_n") >= percent * F.greatest("n", "lead_n"))
+def _similar_size(percent: int) -> Column:
+    return 100 * F.least("n", "lead_n") >= percent * F.greatest("n", "lead_n")
 
 
 def _rare_pairs(sets: DataFrame, left: DataFrame, percent: int) -> DataFrame:
@@ -123,9 +123,16 @@ def _rare_pairs(sets: DataFrame, left: DataFrame, percent: int) -> DataFrame:
     ranked = rows.join(counts, "shingle", "left").withColumn(
         "place", F.expr("row_number() over (partition by node order by coalesce(df, 1), shingle)"))
     rare = ranked.where((F.col("df") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")))
-    other = rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("lead_n"), F.col("label").alias("lead_label"))
+    other = rare.select("shingle", F.col("node").alias("b"), F.col("n").alias("lead_n"), F.col("label").alias("lead_label"),
+                        F.col("place").alias("lead_place"))
+
+    def enough_after(n: str, place: str) -> Column:
+        # At the rarest shingle that two sets share, what follows must suffice for the whole overlap.
+        return (100 + percent) * (F.col(n) - F.col(place) + 1) >= percent * (F.col("n") + F.col("lead_n"))
+
     return (rare.join(other, "shingle").where((F.col("node") < F.col("b")) & (F.col("label") != F.col("lead_label"))
-                                              & _similar_size(percent))
+                                              & _similar_size(percent) & enough_after("n", "place")
+                                              & enough_after("lead_n", "lead_place"))
             .select(F.col("node").alias("a"), "b").distinct())
 
 
