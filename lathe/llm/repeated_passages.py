@@ -12,8 +12,8 @@ each window belongs to one suffix, and a suffix speaks for a stretch of windows.
 3. Runs meet by their first bytes and are merged by a loser tree that carries common-prefix lengths, so bytes known to be
    equal are never compared again.  Suffixes with a common beginning come out together, and their windows are matched.
 
-A beginning that occurs in very many places would bring too many suffixes to one task.  Windows of such suffixes are
-matched by hash counts instead, which spread over all tasks; the result is the same.
+A beginning that occurs in very many places would bring too many suffixes to one task.  Stretches of such suffixes are
+divided step by step and matched by hash counts instead, which spread over all tasks; the result is the same.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm.arrow_text import Prefix, map_batches, text_chunks
@@ -34,7 +35,7 @@ from lathe.sources.tables import read_table
 
 LEAST = 200
 GRAM = 64
-#: Suffixes with a common beginning that one task matches; beyond, windows are counted by hash.
+#: Suffixes with a common beginning that one task matches; beyond, they are counted by hash.
 MOST_TOGETHER = 2_000
 #: Suffixes that one task merges, about.
 MERGED_TOGETHER = 50_000
@@ -223,24 +224,76 @@ def _merged_repeats(open_places: DataFrame, tasks: int) -> DataFrame:
     return runs.groupBy("part").applyInArrow(merge, "document long, start long, end long")
 
 
-def _counted_repeats(open_places: DataFrame) -> DataFrame:
-    """The same for suffixes whose beginning is too common to meet in one task."""
+def _by_first_place(text: bytes, first: int, last: int, place: int) -> Iterator[tuple[int, int, int]]:
+    """Split a stretch so that each part's place is the first in its windows where the bytes at ``place`` stand.
+
+    Which of several equal places was chosen depends on the text around; the first one doesn't.
+    """
+    gram = text[place:place + GRAM]
+    while first <= last:
+        at = text.find(gram, first)
+        yield first, min(at, last), at
+        first = at + 1
 
-    def windows(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for text, document, places in zip(batch.column("text"), batch.column("document").to_pylist(),
-                                          batch.column("open").to_pylist(), strict=True):
-            common = [_unpack(p["at"]) for p in places if p["n"] > MOST_TOGETHER]
-            if common:
-                hashes = Prefix(np.frombuffer(text.as_buffer(), np.uint8).astype(np.uint64) + np.uint64(1))
-                start = np.concatenate([np.arange(first, last + 1) for first, last, _ in common])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(start), document)), pa.array(start),
-                     pa.array(hashes.ranges(start, start + LEAST).view(np.int64))], ["document", "start", "window"])
 
-    rows = map_batches(open_places.where(F.exists("open", lambda p: p["n"] > MOST_TOGETHER)).select("text", "document", "open"),
-                       windows, "document long, start long, window long")
-    repeated = rows.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    return rows.join(repeated, "window").select("document", "start", (F.col("start") + LEAST).alias("end"))
+def _divided(texts: DataFrame, width: int) -> DataFrame:
+    """Cut stretches (``document, text, parts``: first and last window, place) into pieces of ``width`` windows.
+
+    Cuts stand at fixed distances from the place, so equal windows fall into equal pieces.  ``core`` hashes the bytes
+    that all windows of such a piece share, ``whole`` all bytes of this one.
+    """
+    def divide(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for text, document, parts in zip(batch.column("text"), batch.column("document").to_pylist(),
+                                         batch.column("parts").to_pylist(), strict=True):
+            text = text.as_buffer().to_pybytes()
+            for begin, last, place in (x for part in parts for x in _by_first_place(text, **part)):
+                while last >= begin:
+                    far = ((place - last) // width + 1) * width - 1  # distance of the piece's first window
+                    first = max(begin, place - far)
+                    core = text[place - far + width - 1:place - far + LEAST]
+                    whole = text[first:last + LEAST]
+                    kind = xxhash.xxh3_64_intdigest(whole) - (1 << 63)
+                    row = document, first, last, place, xxhash.xxh3_64_intdigest(core) - (1 << 63)
+                    rows.append((*row, kind))
+                    last = first - 1
+        return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.int64()) for k in range(6)],
+                                          ["document", "first", "last", "place", "core", "whole"])
+
+    return map_batches(texts.select("document", "text", "parts"), divide,
+                       "document long, first long, last long, place long, core long, whole long")
+
+
+def _common_repeats(open_places: DataFrame) -> DataFrame:
+    """The same for suffixes whose beginning is too common to meet in one task.
+
+    Pieces that occur more than once are repeated throughout.  Of pieces that differ but share bytes, one of each kind is
+    divided further, down to single windows.  Every step only counts by hash, so no task sees a whole group.
+    """
+    def is_common(place: Column) -> Column:
+        return place["n"] > MOST_TOGETHER
+
+    def windows(place: Column) -> Column:
+        first = F.shiftright(place["at"], 16)
+        return F.struct(first.alias("first"), (first + F.shiftright(place["at"], 8).bitwiseAND(255)).alias("last"),
+                        (first + place["at"].bitwiseAND(255)).alias("place"))
+
+    found = None
+    texts = open_places.where(F.exists("open", is_common)).select(
+        "document", "text", F.transform(F.filter("open", is_common), windows).alias("parts"))
+    for width in (LEAST - GRAM + 1, 28, 6, 1):
+        rows = stored(_divided(texts, width), "pieces")
+        kinds = rows.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("document", "first", "last", "place")).alias("one"))
+        repeated = rows.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
+            "document", F.col("first").alias("start"), (F.col("last") + LEAST).alias("end"))
+        found = repeated if found is None else found.unionByName(repeated)
+        mixed = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
+        further = stored(kinds.join(mixed, "core").select("one.*").groupBy("document")
+                         .agg(F.collect_set(F.struct("first", "last", "place")).alias("parts")), "pieces")
+        if further.isEmpty():
+            break
+        texts = open_places.select("document", "text").join(further, "document").dropDuplicates(["document"])
+    return found
 
 
 def join_spans(spans) -> list[Span]:
@@ -302,7 +355,7 @@ def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple],
         "repeats")
     unclear = first.where("open is not null")
     n = unclear.agg(F.sum(F.size("open"))).first()[0] or 0
-    found = _merged_repeats(unclear, max(1, -(-n // MERGED_TOGETHER))).unionByName(_counted_repeats(unclear))
+    found = _merged_repeats(unclear, max(1, -(-n // MERGED_TOGETHER))).unionByName(_common_repeats(unclear))
     more = found.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("more"))
 
     def complete(batch: pa.RecordBatch) -> pa.RecordBatch:
