@@ -64,7 +64,8 @@ def _ranged(messages: DataFrame, offsets_per_range: int, columns: list[str]) ->
     costs one row per task; the per-range window then shuffles distinct messages only, at most
     ``offsets_per_range`` per range.
     """
-    return messages.select(
+    # Explicit not-null keys give both uses of the result the same plan, so the scan and shuffle are shared.
+    return messages.filter(" and ".join(f"`{c}` is not null" for c in KEY)).select(
         *KEY, *columns, F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range_id")).distinct()
 
 
@@ -104,7 +105,9 @@ def late_messages(messages: DataFrame, offsets_per_range: int = DEFAULT_OFFSETS_
     local = ranged.select(
         "topic", "partition", "range_id", "offset", "ts_ms", F.max("ts_ms").over(w).alias("local_max"),
     )
-    per_range = ranged.groupBy("topic", "partition", "range_id").agg(F.max("ts_ms").alias("range_max"))
+    # Copies don't change a maximum, so the raw messages will do.
+    range_id = F.floor(F.col("offset") / F.lit(offsets_per_range)).alias("range_id")
+    per_range = messages.select("topic", "partition", range_id, "ts_ms").groupBy("topic", "partition", "range_id").agg(F.max("ts_ms").alias("range_max"))
     wr = (Window.partitionBy("topic", "partition").orderBy("range_id")
           .rowsBetween(Window.unboundedPreceding, -1))
     before = per_range.select("topic", "partition", "range_id", F.max("range_max").over(wr).alias("earlier_max"))

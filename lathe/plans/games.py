@@ -302,6 +302,12 @@ FROM games WHERE time IS NOT NULL AND hosts IS NOT NULL AND result IS NOT NULL G
 """
 
 
+def standings_from_database(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                            start: str = G.DEFAULT_START, end: str = G.DEFAULT_END) -> DataFrame:
+    """Season-range standings of the games in a database table; only rows in range leave the database."""
+    return G.standings(games_in_range_from_database(spark, url, table, properties, start=start, end=end), start, end)
+
+
 def games_in_range_from_database(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
                                  slice_column: str = "EPOCH_S", start: str = G.DEFAULT_START,
                                  end: str = G.DEFAULT_END, zone: str = "+08:00", slices: int = 2) -> DataFrame:

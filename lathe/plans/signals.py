@@ -80,6 +80,11 @@ def slot_features(spark: SparkSession, tables_dir: str, jdbc_url: str | None = N
     return R.readings_features(_readings(spark, tables_dir))
 
 
+def table_slot_features(spark: SparkSession, table: str) -> DataFrame:
+    """Per-slot features of a catalog table of readings, such as an ingest job fills."""
+    return R.readings_features(spark.table(table).select("id", "date", "value"))
+
+
 def observed_slot_features(spark: SparkSession, tables_dir: str):
     """Per-slot features plus an ``Observation`` counting the malformed rows left out.
 

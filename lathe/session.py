@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SCALE_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -25,13 +25,13 @@ SCALE_DEFAULTS: dict[str, str] = {
 }
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict[str, str]:
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle and scan settings for an input of ``input_bytes``.
 
     Shuffles start with about one partition per ``partition_bytes`` of input (adaptive execution
     then coalesces small ones and splits skewed ones), and scans read splits of that size.
     """
-    n = max(8, min(max_partitions, -(-input_bytes // partition_bytes)))
+    n = max(8, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(n),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(n),
@@ -80,6 +80,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared work folder and read back.
+
+    The read-back frame has no lineage to ``df``: every use sees the same rows, and a lost executor
+    costs a re-read, not a rerun.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_table_name(name: str) -> str:
     """A catalog table name unique to one run of a job."""
     return f"{name}_{uuid.uuid4().hex[:12]}"

@@ -17,10 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` as a stream of its files (a replay of a dump for streaming jobs).
 
-    The folder is watched with a file-name filter so only that table's files are picked up.
+    The table may be one file or a folder of part files; later files of the table are picked up too.
     """
     schema = spark.read.parquet(table_path(folder, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A pattern that matches the table alone: a stream's path may be a pattern or a folder, not a file.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")

@@ -64,7 +64,7 @@ def start_ingest(stream: DataFrame, table: str, checkpoint: str, quarantine_tabl
 
 def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, path: str, topic: str | None = None,
                              zone: str = "+08:00", trigger: Mapping | None = None,
-                             dedupe: bool = True) -> StreamingQuery:
+                             dedupe: bool = True, writers_per_day: int = 8) -> StreamingQuery:
     """Append decoded readings to ``table``, partitioned by the day (in ``zone``) each message was stamped.
 
     New micro-batches add files to their day folders; existing partitions are never rewritten.
@@ -73,10 +73,10 @@ def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, pat
     day = format_wall_clock(epoch_millis_to_wall_clock("ts_ms", zone), "yyyy-MM-dd")
     rows = src.filter(is_well_formed_line("value")).select(
         *[line_parts("value")[k].alias(n) for k, n in (("slot", "id"), ("token", "date"), ("reading", "value"))],
-        day.alias("load_date"),
+        day.alias("load_date"), (F.col("offset") % writers_per_day).alias("writer"),
     )
-    # One task per day folder in each micro-batch, rather than one file per day from every task.
-    return (rows.repartition("load_date").writeStream.partitionBy("load_date").option("path", path)
+    # In live use nearly all of a batch has one day, so each day's rows go to several tasks.
+    return (rows.repartition("load_date", "writer").drop("writer").writeStream.partitionBy("load_date").option("path", path)
             .option("checkpointLocation", checkpoint).trigger(**dict(trigger or FIVE_SECONDS)).toTable(table))
 
 

@@ -123,3 +123,42 @@ def test_changelog_compaction(spark, odd):
     msgs.write.parquet(f"{src}/part=2")
     run()
     assert rows_of(latest(spark, f"{work}/out", ["word"])) == rows_of(BW.word_count(spark, odd))
+
+
+def test_table_in_several_files(spark, odd, tmp_path):
+    """A table stored as a folder of part files streams every row."""
+    for name in ("signal_messages", "text_messages", "games"):
+        spark.read.parquet(f"{odd}/{name}.parquet").repartition(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    d = str(tmp_path)
+    assert rows_of(ST.ingest_signal_stream(spark, d)) == rows_of(ST.ingest_signal_stream(spark, odd))
+    assert rows_of(ST.stream_standings(spark, d)) == rows_of(ST.stream_standings(spark, odd))
+    assert rows_of(ST.stream_word_totals(spark, d)) == rows_of(ST.stream_word_totals(spark, odd))
+
+
+def test_streams_without_rows(spark, odd, tmp_path):
+    for name in ("signal_messages", "text_messages"):
+        spark.read.parquet(f"{odd}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert ST.stream_slot_features(spark, odd, topic="no such topic").count() == 0
+    assert ST.stream_word_count(spark, str(tmp_path)).count() == 0
+    assert ST.stream_slot_features(spark, str(tmp_path)).count() == 0
+    assert ST.stream_rate_limited(spark, str(tmp_path)).count() == 0
+
+
+def test_rate_cap(spark, tmp_path):
+    """Files of at most five messages per partition, one file a batch, cap every batch at that."""
+    rows = [("spindle-raw", p, k, k, "v") for p in range(2) for k in range(15)]
+    for part in range(3):
+        spark.createDataFrame([r for r in rows if r[2] // 5 == part], "topic string, partition int, offset long, ts_ms long, value string"
+                              ).coalesce(1).write.mode("append").parquet(f"{tmp_path}/signal_messages.parquet")
+    got = ST.stream_rate_limited(spark, str(tmp_path), files_per_batch=1)
+    assert got.count() == 30
+    per_file = got.groupBy(F.input_file_name(), "partition").count()
+    assert per_file.agg(F.max("count")).first()[0] <= 5
+
+
+def test_features_of_an_ingested_table(spark, odd):
+    from lathe.plans.signals import table_slot_features
+
+    ST.ingest_signal_stream(spark, odd, table="ingested_for_features")
+    want = BM.topic_slot_features(spark, odd).filter("topic = 'spindle-raw'").drop("topic", "messages")
+    assert rows_of(table_slot_features(spark, "ingested_for_features")) == rows_of(want)
