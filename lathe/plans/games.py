@@ -162,6 +162,24 @@ def observed_standings(games: DataFrame, start: str = G.DEFAULT_START, end: str
     return result.select("team", "wins", "games", "win_rate", "rank"), obs
 
 
+def reported_standings(games: DataFrame, start: str = G.DEFAULT_START, end: str = G.DEFAULT_END) -> DataFrame:
+    """Standings stored once, with the rows in range and the malformed games left out reported in the log."""
+    import logging
+
+    from lathe.session import stored
+
+    result, seen = observed_standings(games, start, end)
+    result = stored(result, "standings")
+    logging.getLogger("lathe").warning("standings: %d rows in range, %d malformed games left out",
+                                       int(seen.get["rows"]), int(seen.get["malformed"]))
+    return result
+
+
+def season_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standings of the season range, reporting the malformed games left out."""
+    return reported_standings(_games(spark, tables_dir))
+
+
 def parse_games_with_quarantine(spark: SparkSession, tables_dir: str, quarantine_table: str,
                                 quarantine_path: str | None = None) -> DataFrame:
     """Parsed games; rows whose score string does not parse are appended to ``quarantine_table``."""
@@ -305,7 +323,7 @@ FROM games WHERE time IS NOT NULL AND hosts IS NOT NULL AND result IS NOT NULL G
 def standings_from_database(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
                             start: str = G.DEFAULT_START, end: str = G.DEFAULT_END) -> DataFrame:
     """Season-range standings of the games in a database table; only rows in range leave the database."""
-    return G.standings(games_in_range_from_database(spark, url, table, properties, start=start, end=end), start, end)
+    return reported_standings(games_in_range_from_database(spark, url, table, properties, start=start, end=end), start, end)
 
 
 def games_in_range_from_database(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,

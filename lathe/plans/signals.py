@@ -171,7 +171,7 @@ def export_slot_features(spark: SparkSession, tables_dir: str, url: str, table:
     features, obs = observed_slot_features(spark, tables_dir)
     append_jdbc(features, url, table, properties)
     malformed = int(obs.get["malformed"])
-    logging.getLogger("lathe").info("slot features: %d of %d readings rows left out as malformed",
+    logging.getLogger("lathe").warning("slot features: %d of %d readings rows left out as malformed",
                                     malformed, int(obs.get["rows"]))
     return features, malformed
 
