@@ -71,7 +71,7 @@ def fit_text_model(docs: DataFrame, max_documents: int = 20_000) -> TextModel:
             ["lang", "cell", "n"])
 
     counts = (map_batches(sample.select("lang", "text"), count, "lang string, cell int, n long")
-              .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
+              .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts.lang.unique())
     table = np.full((CELLS, len(languages)), 0.1)
     table[counts.cell, [languages.index(x) for x in counts.lang]] += counts.n

@@ -14,10 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lathe.llm.arrow_text import IS_LETTER, lower_prefix, map_batches, text_chunks, word_spans
+from lathe.llm.storage import stored
 from lathe.sources.tables import read_table
 
 STEM_BYTES = 4
@@ -142,36 +143,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # at most max_labelled rows
-    counts = _document_counts(sample).toPandas()
+    counts = stored(_document_counts(sample), "word-counts")
     n_docs, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     none = np.zeros(0, np.uint64), np.zeros(0)
     if not 0 < n_toxic < n_docs:
         return ToxicityModel(*none, *none, 0.0, 5.0 if n_toxic else -5.0)
     rate = n_toxic / n_docs
-    base = np.log(rate / (1 - rate))
-
-    def odds(toxic, n, prior):
-        share = (toxic + PRIOR_DOCUMENTS * prior) / (n + PRIOR_DOCUMENTS)
-        return share, np.log(share / (1 - share)) - base
-
-    stems = counts.groupby("stem")[["toxic", "n"]].sum()
-    stems["share"], stems["score"] = odds(stems.toxic, stems.n, rate)
-    stem_of = stems.loc[counts.stem]
-    _, counts["score"] = odds(counts.toxic, counts.n, stem_of.share.to_numpy())
-    # A score below the least is no evidence; a word is kept only where it differs from its stem.
-    counts.loc[counts.score < LEAST_SCORE, "score"] = 0.0
-    stems.loc[stems.score < LEAST_SCORE, "score"] = 0.0
-    counts = counts[counts.score != stem_of.score.where(stem_of.score >= LEAST_SCORE, 0.0).to_numpy()]
-    stems = stems[stems.score > 0].reset_index()
-
-    def table(keys, scores):
-        keys = keys.to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        return keys[order], scores.to_numpy()[order]
+    base = float(np.log(rate / (1 - rate)))
+
+    def share(prior: Column | float) -> Column:
+        return (F.col("toxic") + PRIOR_DOCUMENTS * prior) / (F.col("n") + PRIOR_DOCUMENTS)
 
-    model = ToxicityModel(*table(counts.word, counts.score), *table(stems.stem, stems.score))
-    seen = _evidence(sample, model, "toxic int").toPandas()
-    model.slope, model.intercept = _logistic(_damped(seen.evidence.to_numpy()), seen.toxic.to_numpy())
+    def score(rate: str) -> Column:
+        odds = F.log(F.col(rate) / (1 - F.col(rate))) - base
+        return F.when(odds < LEAST_SCORE, 0.0).otherwise(odds)  # less is no evidence
+
+    def table(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        found = rows.toArrow()
+        keys = found.column(0).to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        return keys[order], found.column(1).to_numpy()[order]
+
+    stems = (counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+             .select("stem", share(rate).alias("stem_share")).withColumn("stem_score", score("stem_share")))
+    words = counts.join(stems, "stem").withColumn("share", share(F.col("stem_share"))).withColumn("score", score("share"))
+    # A word is kept only where it differs from its stem.
+    model = ToxicityModel(*table(words.where("score != stem_score").select("word", "score")),
+                          *table(stems.where("stem_score > 0").select("stem", "stem_score")))
+    seen = _evidence(sample, model, "toxic int").toArrow()
+    model.slope, model.intercept = _logistic(_damped(seen.column("evidence").to_numpy()), seen.column("toxic").to_numpy())
     return model
 
 
