@@ -57,25 +57,27 @@ def scoring_runs(scores: np.ndarray, positions: np.ndarray, gap_cost: float = GA
     """All maximal scoring runs ``(first, last, score)`` of positive scores at word ``positions``.
 
     Words between the positions cost ``gap_cost`` each.  Linear time: each run joins the nearest earlier run
-    that starts from a lower running sum and ends below the new one's end, until there is none.
+    that starts from a lower running sum and ends below the new one's end, until there is none.  Each run keeps
+    the index of that earlier run, so no search passes a run twice.
     """
-    runs: list[tuple[int, int, float, float]] = []  # first, last, sum before, sum after
+    runs: list[tuple[int, int, float, float, int]] = []  # first, last, sum before, sum after, lower run
     total, last = 0.0, -1
     for at, score in zip(positions.tolist(), scores.tolist(), strict=True):
         total -= gap_cost * (at - last - 1)
-        run = (at, at, total, total + score)
+        first, before = at, total
         total += score
         last = at
+        k = len(runs) - 1
         while True:
-            k = len(runs) - 1
-            while k >= 0 and runs[k][2] >= run[2]:
-                k -= 1
-            if k < 0 or runs[k][3] >= run[3]:
+            while k >= 0 and runs[k][2] >= before:
+                k = runs[k][4]
+            if k < 0 or runs[k][3] >= total:
                 break
-            run = (runs[k][0], run[1], runs[k][2], run[3])
+            first, _, before, _, lower = runs[k]
             del runs[k:]
-        runs.append(run)
-    return [(a, b, after - before) for a, b, before, after in runs]
+            k = lower
+        runs.append((first, at, before, total, k))
+    return [(a, b, after - before) for a, b, before, after, _ in runs]
 
 
 def _repeats(words: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 
 import pytest
 from hypothesis import given
@@ -97,6 +98,23 @@ def test_runs_join_when_the_gap_costs_less(gaps):
     assert len(runs) == joined
 
 
+@pytest.mark.parametrize("seed", range(30))
+def test_runs_are_the_best_segments_found_again_and_again(seed):
+    import numpy as np
+
+    r = random.Random(seed)
+    values = [3 * r.random() if r.random() < 0.5 else -0.7 for _ in range(20)]
+
+    def best(start, end):
+        sums = [(sum(values[a:b]), a, b) for a in range(start, end) for b in range(a + 1, end + 1)]
+        top, a, b = max(sums, default=(0, 0, 0))
+        return [*best(start, a), (a, b - 1), *best(b, end)] if top > 0 else []
+
+    at = np.flatnonzero(np.array(values) > 0)
+    runs = toxicity.scoring_runs(np.array(values)[at], at, gap_cost=0.7)
+    assert [r[:2] for r in runs] == best(0, len(values))
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "fine words", "x")], "doc_id long, text string, toxicity string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([(3, 0)], "doc_id long, toxic int"))
