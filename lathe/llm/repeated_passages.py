@@ -5,8 +5,8 @@ suffixes at every byte would move the corpus hundreds of times over, so suffixes
 every window of ``LEAST`` bytes the place whose next ``GRAM`` bytes hash lowest.  Equal windows choose equal places, so
 each window belongs to one suffix, and a suffix speaks for a stretch of windows.
 
-1. Suffixes whose first ``GRAM`` bytes occur once are dropped, and stretches that are the same everywhere are settled,
-   by counts that combine before the shuffle.
+1. Suffixes whose first ``GRAM`` bytes occur once are dropped, and stretches that occur again as a whole are settled, by
+   counts that combine before the shuffle.  One of each kind goes on, so copies are not compared with one another.
 2. Tasks sort the suffixes that remain and write them as front-coded runs: each suffix stores how many bytes it shares
    with the one before, and the rest.
 3. Runs meet by their first bytes and are merged by a loser tree that carries common-prefix lengths, so bytes known to be
@@ -320,9 +320,13 @@ def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple],
     docs = docs.select(*columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     docs = docs.withColumn("document", F.xxhash64(*(["doc_id"] if "doc_id" in columns else []), "text"))
     places = _places(docs)
-    grams = places.groupBy("gram").agg(F.count("*").alias("n"), (F.min("whole") == F.max("whole")).alias("same")).where("n > 1")
-    marks = (places.join(grams, "gram")
-             .groupBy("document").agg(F.collect_set(F.struct("at", "gram", "n", "same")).alias("places")))
+    # Equal stretches repeat throughout; one of each kind stands for all where kinds with the same beginning are compared.
+    alike = places.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("document", "at")).alias("one"))
+    grams = alike.groupBy("gram").agg(F.count("*").alias("n"), F.max("copies").alias("most")).where("n > 1 or most > 1")
+    alike = alike.join(grams, "gram").select("gram", "whole", "n", (F.col("copies") > 1).alias("same"), "one")
+    compared = (F.col("n") > 1) & (F.struct("document", "at") == F.col("one"))
+    marks = (places.join(alike, ["gram", "whole"]).withColumn("compared", compared).where("same or compared")
+             .groupBy("document").agg(F.collect_set(F.struct("at", "gram", "n", "same", "compared")).alias("places")))
 
     def finished(batch: pa.RecordBatch, rows: list[int], spans: list[list[Span]]) -> list[pa.Array]:
         values: list[tuple | None] = [None] * batch.num_rows
@@ -338,7 +342,7 @@ def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple],
         for row, found in enumerate(batch.column("places").to_pylist()):
             found = found or []
             own = join_spans((a, b + LEAST) for a, b, _ in (_unpack(p["at"]) for p in found if p["same"]))
-            rest = [{k: p[k] for k in ("at", "gram", "n")} for p in found if not p["same"]]
+            rest = [{k: p[k] for k in ("at", "gram", "n")} for p in found if p["compared"]]
             spans.append(own)
             unclear.append(rest or None)
             if not rest:
