@@ -3,7 +3,8 @@
 A page is a sequence of tags and words.  Words score positive and tags negative; the contiguous run with the
 highest sum is the content region, found in one linear scan.  The weights are learned from pages that label
 their own content with an ``article`` or ``main`` element: words weigh more under elements that occur mostly
-inside it, and tags cost more the oftener they occur outside.  Elements that are never content (menus,
+inside it, and tags cost more the oftener they occur outside.  The scan decides on every page; where its region
+begins or ends inside a labelled element, the rest of that element comes along.  Elements that are never content (menus,
 headers and footers of the page, sidebars, notices, adverts, forms, scripts, comments) are left out by name,
 class, id or role wherever they stand.
 """
@@ -72,19 +73,20 @@ def _is_left_out(name: str, rest: str, in_article: bool) -> bool:
     return False
 
 
-def tokens(html: str) -> list[tuple[str, str, str, bool]]:
-    """The page as ``(kind, element, text, in article)`` in order.
+def tokens(html: str) -> list[tuple[str, str, str, int]]:
+    """The page as ``(kind, element, text, label)`` in order.
 
     ``kind`` is ``tag`` (element: its name) or ``text`` (element: the innermost open one; left-out text is not
-    listed).  Wrongly nested and unclosed elements end with the element around them.
+    listed).  ``label`` numbers the labelled element around the token: the outermost ``article`` (above 0), else the
+    ``main`` element (below 0), else 0.  Wrongly nested and unclosed elements end with the element around them.
     """
-    out: list[tuple[str, str, str, bool]] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, left out, in article
-    at = 0
+    out: list[tuple[str, str, str, int]] = []
+    stack: list[tuple[str, bool, int]] = []  # name, left out, label
+    at = labels = 0
 
     def text(end: int) -> None:
         if end > at and not (stack and stack[-1][1]):
-            out.append(("text", stack[-1][0] if stack else "", html[at:end], bool(stack) and stack[-1][2]))
+            out.append(("text", stack[-1][0] if stack else "", html[at:end], stack[-1][2] if stack else 0))
 
     while found := _MARKUP.search(html, at):
         text(found.start())
@@ -92,7 +94,7 @@ def tokens(html: str) -> list[tuple[str, str, str, bool]]:
         name = (found["name"] or "").lower()
         if not name:
             continue
-        skipped, inside = stack[-1][1:] if stack else (False, False)
+        skipped, label = stack[-1][1:] if stack else (False, 0)
         if found["close"]:
             level = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == name), None)
             if level is not None:
@@ -106,23 +108,28 @@ def tokens(html: str) -> list[tuple[str, str, str, bool]]:
                     del stack[level:]
             elif name in ("li", "tr", "td", "th", "dd", "dt", "option") and stack and stack[-1][0] == name:
                 stack.pop()
-            skipped, inside = stack[-1][1:] if stack else (False, False)
-            inside = inside or name in ("article", "main") or bool(re.search(r"role\s*=\s*[\"']?main\b", found["rest"]))
+            skipped, label = stack[-1][1:] if stack else (False, 0)
+            if name == "article" and label <= 0:
+                labels += 1
+                label = labels
+            elif not label and (name == "main" or re.search(r"role\s*=\s*[\"']?main\b", found["rest"])):
+                labels += 1
+                label = -labels
             if name not in VOID:
-                gone = skipped or _is_left_out(name, found["rest"], inside)
+                gone = skipped or _is_left_out(name, found["rest"], label != 0)
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(html, at)
                     at = end.end() if end else len(html)
                     continue
-                stack.append((name, gone, inside))
+                stack.append((name, gone, label))
                 skipped = gone
         if not skipped:
-            out.append(("tag", name, "", inside))
+            out.append(("tag", name, "", label))
     text(len(html))
     return out
 
 
-def _scores(page: list[tuple[str, str, str, bool]], weights: ContentWeights) -> list[float]:
+def _scores(page: list[tuple[str, str, str, int]], weights: ContentWeights) -> list[float]:
     return [-weights.costs.get(name, weights.other_cost) if kind == "tag"
             else weights.gains.get(name, weights.other_gain) * len(text.split()) for kind, name, text, _ in page]
 
@@ -142,11 +149,16 @@ def best_region(scores: list[float]) -> tuple[int, int]:
 def main_text(html: str | None, weights: ContentWeights) -> str:
     """The article's blocks, one a line, with references decoded and white space collapsed."""
     page = tokens(html or "")
-    start, end = best_region(_scores(page, weights))
-    # A region inside a labelled article stands for all of it.
-    if start < end and any(page[k][3] for k in range(start, end) if page[k][0] == "text"):
-        labelled = [k for k, token in enumerate(page) if token[3]]
-        start, end = min(start, labelled[0]) if page[start][3] else labelled[0], max(labelled[-1] + 1, 0)
+    scores = _scores(page, weights)
+    start, end = best_region(scores)
+    words = [k for k in range(start, end) if scores[k] > 0]
+    if words:
+        # A labelled element that the region cuts through comes along whole.
+        first, last = page[words[0]][3], page[words[-1]][3]
+        if first:
+            start = min(start, next(k for k, token in enumerate(page) if token[3] == first))
+        if last:
+            end = max(end, next(k for k in range(len(page), 0, -1) if page[k - 1][3] == last))
     blocks, now = [], []
     for kind, name, text, _ in page[start:end]:
         if kind == "text":
@@ -172,8 +184,8 @@ def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> ContentWeights:
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         seen: Counter = Counter()
         for html in batch.column("html"):
-            for kind, name, text, inside in tokens(html.as_py()):
-                seen[kind, name, inside] += len(text.split()) if kind == "text" else 1
+            for kind, name, text, label in tokens(html.as_py()):
+                seen[kind, name, label != 0] += len(text.split()) if kind == "text" else 1
         return pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.string()),
              pa.array([k[2] for k in seen], pa.bool_()), pa.array(list(seen.values()), pa.int64())],

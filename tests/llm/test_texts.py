@@ -66,6 +66,22 @@ def test_main_text():
     assert html_text.main_text("<div class='x'><p>plain words that stand alone here</div", weights) == "plain words that stand alone here"
 
 
+def test_labelled_elements_extend_the_main_text_but_never_replace_it():
+    weights = html_text.ContentWeights()
+    body = "".join(f"<p>paragraph {k} of the long story goes on here</p>" for k in range(5))
+    links = "<ul>" + "<li><a>x</a></li>" * 9 + "</ul>"
+    story = [f"paragraph {k} of the long story goes on here" for k in range(5)]
+    card = "<article><h2>Next</h2><p>a card</p></article>"
+    # A card is labelled, the story is not.
+    assert html_text.main_text(f"<div>{body}</div>{links}{card}", weights).split("\n") == story
+    assert html_text.main_text(f"<div>{body}</div><article>a card of some words</article>", weights).split("\n")[:5] == story
+    # Other articles stay out, also inside a main element.
+    page = f"{card}{links}<article>{body}{links}<p>end</p></article>{links}{card}"
+    whole = [*story, *"x" * 9, "end"]
+    assert html_text.main_text(page, weights).split("\n") == whole
+    assert html_text.main_text(f"<main>{page}</main>", weights).split("\n") == whole
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_best_region_has_the_highest_sum(scores):
     start, end = html_text.best_region(scores)
