@@ -5,8 +5,9 @@ highest sum is the content region, found in one linear scan.  The weights are le
 their own content with an ``article`` or ``main`` element: words weigh more under elements that occur mostly
 inside it, and tags cost more the oftener they occur outside.  The scan decides on every page; where its region
 begins or ends inside a labelled element, the rest of that element comes along.  Elements that are never content (menus,
-headers and footers of the page, sidebars, notices, adverts, forms, scripts, comments) are left out by name,
-class, id or role wherever they stand.
+headers and footers of the page, sidebars, notices, adverts, forms, scripts, comments) are left out by name
+wherever they stand, and containers also by class or role.  Ids count only outside articles, since inside they are
+anchors of headings and sections.
 """
 
 from __future__ import annotations
@@ -34,18 +35,23 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "center", "dd", "d
          "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup",
          "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody",
          "tfoot", "thead", "tr", "ul", "caption", "search"}
-#: Words in a class, id or role that mark what is not the article.
+#: Elements that only hold others; headings, paragraphs and spans are text whatever their class.
+CONTAINERS = {"center", "details", "div", "dl", "fieldset", "figure", "header", "ol", "section", "table", "td", "ul"}
+#: Words that mark what is not the article, where a class, id or role has no other words than these and HOLDERS.
 MARKS = {"ad", "ads", "adsense", "advert", "advertisement", "adverts", "alert", "banner", "breadcrumb", "breadcrumbs",
          "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "form", "gdpr",
          "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo",
          "promotion", "related", "replies", "reply", "respond", "search", "share", "sharing", "sidebar", "social",
          "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+HOLDERS = {"", "area", "bar", "block", "bottom", "box", "buttons", "container", "content", "global", "inner", "left", "links",
+           "list", "main", "media", "outer", "page", "posts", "primary", "right", "secondary", "section", "site", "slot",
+           "top", "unit", "wrap", "wrapper"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<(?P<close>/)?(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)"""
     r"""|</?[a-zA-Z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
-_LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 
 @dataclass
@@ -58,19 +64,29 @@ class ContentWeights:
     other_cost: float = 1.0
 
 
-def _is_left_out(name: str, rest: str, in_article: bool) -> bool:
+def _attributes(rest: str) -> dict[str, str]:
+    """Attributes by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _is_marked(label: str, in_article: bool) -> bool:
+    """Whether one name of a class, id or role says that its element is not the article."""
+    words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower())) - HOLDERS
+    return bool(words) and words <= (MARKS if in_article else MARKS | {"header"})
+
+
+def _is_left_out(name: str, attributes: dict[str, str], in_article: bool) -> bool:
     if name in LEFT_OUT or name == "header" and not in_article:
         return True
-    if not rest or name in ("html", "body", "main", "article"):
+    if not attributes or name in ("html", "body", "main", "article"):
         return False
-    if _HIDDEN.search(rest):
+    if "hidden" in attributes or _NO_DISPLAY.search(attributes.get("style", "")):
         return True
-    for found in _LABEL.finditer(rest):
-        label = found[1] or found[2] or found[3] or ""
-        words = set(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", label).lower()))
-        if words & MARKS or "header" in words and not in_article:
-            return True
-    return False
+    labels = ("class", "role") if in_article else ("class", "role", "id")
+    return name in CONTAINERS and any(_is_marked(x, in_article) for k in labels for x in attributes.get(k, "").split())
 
 
 def tokens(html: str) -> list[tuple[str, str, str, int]]:
@@ -109,14 +125,15 @@ def tokens(html: str) -> list[tuple[str, str, str, int]]:
             elif name in ("li", "tr", "td", "th", "dd", "dt", "option") and stack and stack[-1][0] == name:
                 stack.pop()
             skipped, label = stack[-1][1:] if stack else (False, 0)
+            attributes = _attributes(found["rest"]) if found["rest"] else {}
             if name == "article" and label <= 0:
                 labels += 1
                 label = labels
-            elif not label and (name == "main" or re.search(r"role\s*=\s*[\"']?main\b", found["rest"])):
+            elif not label and (name == "main" or attributes.get("role", "").lower() == "main"):
                 labels += 1
                 label = -labels
             if name not in VOID:
-                gone = skipped or _is_left_out(name, found["rest"], label != 0)
+                gone = skipped or _is_left_out(name, attributes, label != 0)
                 if name in RAW:
                     end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>", re.I).search(html, at)
                     at = end.end() if end else len(html)

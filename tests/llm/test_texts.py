@@ -82,6 +82,29 @@ def test_labelled_elements_extend_the_main_text_but_never_replace_it():
     assert html_text.main_text(f"<main>{page}</main>", weights).split("\n") == whole
 
 
+@pytest.mark.parametrize("part", [
+    '<h2 id="search">kept words</h2>', '<section id="related-work">kept words</section>', '<p class="share-price">kept words</p>',
+    '<div id="comments">kept words</div>', '<div class="related-work">kept words</div>', '<span class="ad">kept words</span>',
+    '<p title="a hidden gem">kept words</p>', '<div data-role="menu">kept words</div>', '<p title="display:none">kept words</p>'])
+def test_text_of_an_article_is_kept_whatever_its_anchors(part):
+    page = f"<article><p>one two three four</p>{part}<p>five six seven eight</p></article>"
+    got = html_text.main_text(page, html_text.ContentWeights())
+    assert got.replace("\n", " ") == "one two three four kept words five six seven eight"
+
+
+@pytest.mark.parametrize("part", [
+    '<div class="ad">gone</div>', "<div class='box social-share'>gone</div>", '<ul role="navigation"><li>gone</ul>', "<p hidden>gone</p>",
+    '<div class="commentList">gone</div>', '<p style="color:red; display: none">gone</p>', '<p HIDDEN="">gone</p>'])
+def test_marked_containers_and_hidden_text_are_left_out(part):
+    page = f"<article><p>one two three four</p>{part}<p>five six seven eight</p></article>"
+    assert html_text.main_text(page, html_text.ContentWeights()) == "one two three four\nfive six seven eight"
+
+
+def test_headings_outside_articles_are_kept_too():
+    page = '<div id="site-header">gone</div><div><h2 id="search">kept words</h2><p>one two three four</p></div><div id="main-nav">gone</div>'
+    assert html_text.main_text(page, html_text.ContentWeights()) == "kept words\none two three four"
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_best_region_has_the_highest_sum(scores):
     start, end = html_text.best_region(scores)
