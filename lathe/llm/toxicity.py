@@ -3,13 +3,15 @@
 A word's score is its log-odds between toxic and clean labelled documents.  Counts are smoothed by
 Dirichlet priors in two steps: a word's prior is its stem (first four bytes), and a stem's prior is the
 overall rate of toxic documents, so an unseen ending of a known stem still counts.  Words without evidence
-cost a little.  One linear scan per text then finds every maximal scoring run of words.  By extreme-value
+cost a little.  A scan per text then finds every maximal scoring run of words; inside a run, each repeat of a word
+counts half as much as the one before, so every passage is judged by its own words.  By extreme-value
 theory the best run of a clean text grows with the logarithm of its length, so runs count by what they
 score above that; a logistic curve fitted on the labelled sample turns the sum into a probability.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,14 +82,56 @@ def scoring_runs(scores: np.ndarray, positions: np.ndarray, gap_cost: float = GA
     return [(a, b, after - before) for a, b, before, after, _ in runs]
 
 
-def _repeats(words: np.ndarray) -> np.ndarray:
-    """How often each word occurred before in ``words``; each repeat of a word counts half as much."""
-    order = np.argsort(words, kind="stable")
-    new = np.concatenate([[True], words[order][1:] != words[order][:-1]])
-    at = np.arange(len(words))
-    out = np.empty(len(words))
-    out[order] = at - np.maximum.accumulate(np.where(new, at, 0))
-    return np.minimum(out, 60)
+def passage_runs(words: list[int], scores: list[float], positions: list[int], bar: float,
+                 gap_cost: float = GAP_COST) -> list[tuple[int, int, float]]:
+    """Runs ``(first, last, score)`` above ``bar`` where repeats of a word inside a run halve; without any, the best run.
+
+    Every run that scores above ``bar`` is found or overlaps one that is, and none inside a found run scores more.
+    Leaving out the first words of a run saves at most the cost of the gaps between them, so starts that cannot beat
+    the best score so far are passed over.
+    """
+    gaps = [at - k for k, at in enumerate(positions)]  # words without a score before each position
+
+    def reach(start: int, stop: int, step: int, least: float) -> tuple[float, int]:
+        """Highest score of a run from ``start`` towards ``stop``, and where it ends."""
+        weights: dict[int, float] = {}
+        total, best, end, before = 0.0, 0.0, start, gaps[start]
+        for k in range(start, stop, step):
+            total -= gap_cost * abs(gaps[k] - before)
+            if total < (0 if best > bar else -max(best, least)):
+                break
+            before, word = gaps[k], words[k]
+            weight = weights.get(word, 1.0)
+            weights[word] = weight / 2
+            total += weight * scores[k]
+            if total > best:
+                best, end = total, k
+        return best, end
+
+    found: list[tuple[int, int, float]] = []
+    top = (0, 0, 0.0)
+    ranges = [(0, len(words))]
+    while ranges:
+        start, stop = ranges.pop()
+        while start < stop:
+            score, end = reach(start, stop, 1, top[2])
+            if score <= bar:
+                if score > top[2]:
+                    top = positions[start], positions[end], score
+                start = max(start + 1, bisect_right(gaps, gaps[start] + (top[2] - score) / gap_cost))
+                continue
+            # Each end in turn moves to where the run scores most.
+            first = start
+            while True:
+                score, first = reach(end, first - 1, -1, float("inf"))
+                longer, last = reach(first, stop, 1, bar)
+                if longer <= score + 1e-9:
+                    break
+                end = last
+            found.append((positions[first], positions[end], score))
+            ranges.append((start, first))
+            start = end + 1
+    return sorted(found) or [top]
 
 
 def passages(column: pa.Array, model: ToxicityModel) -> list[tuple[float, list[tuple[int, int, float]]]]:
@@ -108,7 +152,11 @@ def passages(column: pa.Array, model: ToxicityModel) -> list[tuple[float, list[t
                 out.append((-expected, []))
                 continue
             own = hits[edges[k]:edges[k + 1]]
-            runs = scoring_runs(scores[own] * 0.5 ** _repeats(words[own]), own - first[k])
+            seen = words[own].tolist()
+            if len(set(seen)) == len(seen):
+                runs = scoring_runs(scores[own], own - first[k])
+            else:
+                runs = passage_runs(seen, scores[own].tolist(), (own - first[k]).tolist(), expected)
             found = [r for r in runs if r[2] > expected]
             out.append((sum(r[2] - expected for r in found) if found else max(r[2] for r in runs) - expected, found))
     return out

@@ -154,6 +154,46 @@ def test_runs_are_the_best_segments_found_again_and_again(seed):
     assert [r[:2] for r in runs] == best(0, len(values))
 
 
+@pytest.mark.parametrize("seed", range(60))
+def test_passages_are_judged_by_their_own_words(seed):
+    r = random.Random(seed)
+    n, bar, gap = 14, r.choice([3.0, 5.0]), r.choice([0.3, 0.7])
+    value = [1 + 2 * r.random() for _ in range(4)]
+    words = [r.randrange(4) for _ in range(n)]
+    positions = sorted(r.sample(range(40), n))
+
+    def score(a, b):
+        own = words[a:b + 1]
+        return (sum(value[w] * (2 - 2 ** (1 - own.count(w))) for w in set(own))
+                - gap * (positions[b] - positions[a] - (b - a)))
+
+    every = {(positions[a], positions[b]): score(a, b) for a in range(n) for b in range(a, n)}
+    runs = toxicity.passage_runs(words, [value[w] for w in words], positions, bar, gap)
+    assert all(every[a, b] == pytest.approx(s) for a, b, s in runs)
+    assert all(x[1] < y[0] for x, y in zip(runs, runs[1:], strict=False))
+    if max(every.values()) <= bar:
+        assert [s for _, _, s in runs] == [pytest.approx(max(every.values()))]
+    for (a, b), s in every.items():
+        assert s <= bar or any(a <= y and x <= b for x, y, _ in runs)
+        assert not any(x <= a and b <= y and s > z + 1e-6 for x, y, z in runs)
+
+
+def test_later_copies_of_a_toxic_passage_are_found():
+    import numpy as np
+    import pyarrow as pa
+
+    # Made up: ten words of score 2, three times in 3,000 words; then each twice alone before the only passage.
+    bad = ["bad" + c for c in "abcdefghij"]
+    hashes = toxicity._letters(np.frombuffer(" ".join(bad).encode(), np.uint8), np.array([0, 49]))[0]
+    none = np.zeros(0, np.uint64), np.zeros(0)
+    model = toxicity.ToxicityModel(np.sort(hashes), np.full(10, 2.0), *none)
+    copies = (["fine"] * 990 + bad) * 3
+    alone = [w for b in bad * 2 for w in [b, *["fine"] * 140]] + bad
+    (_, three), (evidence, one) = toxicity.passages(pa.array([" ".join(copies), " ".join(alone)]), model)
+    assert [(a, b, round(s, 6)) for a, b, s in three] == [(k * 1000 + 990, k * 1000 + 999, 20) for k in range(3)]
+    assert [(a, b) for a, b, _ in one] == [(2820, 2829)] and evidence > 0
+
+
 def test_toxicity_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "fine words", "x")], "doc_id long, text string, toxicity string")
     model = toxicity.fit_toxicity(docs, spark.createDataFrame([(3, 0)], "doc_id long, toxic int"))
