@@ -3,13 +3,15 @@
 A unigram tokenizer splits a text into the vocabulary pieces with the highest total score.  To count them, the
 dynamic programme carries only the best score and its number of pieces for each prefix of a word.  An
 Aho-Corasick automaton lists every piece that ends at a character.  Among equal scores the piece that starts
-first wins, as in the tokenizer.  Spaces become the mark that starts a piece, so words are independent and a
-word that was counted before in the task is looked up.
+first wins, as in the tokenizer.  Spaces become the mark that starts a piece.  No piece goes from a word into a
+space, so a word and the spaces before it are independent of the rest, and what was counted before in the task is
+looked up.  A vocabulary with pieces that do is applied to whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,6 +25,7 @@ from lathe.sources.tables import read_table
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_WORDS = 500_000
+_WORD = re.compile(" ( *[^ ]*)")
 
 
 @dataclass
@@ -34,24 +37,25 @@ class UnigramVocabulary:
 
     @classmethod
     def from_file(cls, path: str | None = None) -> UnigramVocabulary:
-        """Ordinary pieces of a sentencepiece model, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
-
-        Pieces of several spaces, which stand for layout only, are left out.
-        """
+        """Ordinary pieces of a sentencepiece model, by default ``piece_bpe_32k.model`` in TOKENIZER_DIR."""
         model = sentencepiece.SentencePieceProcessor(
             model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
         ids = [i for i in range(model.get_piece_size())
                if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
-        return cls({model.id_to_piece(i): model.get_score(i) for i in ids if SPACE not in model.id_to_piece(i)[1:]})
+        return cls({model.id_to_piece(i): model.get_score(i) for i in ids})
 
 
 class WordCounts(dict):
-    """Pieces per word, computed on first use; starts over when it holds too many words."""
+    """Pieces per word with the space before it, computed on first use; starts over when it holds too many words.
+
+    Further spaces before the word are part of it.
+    """
 
     def __init__(self, vocabulary: UnigramVocabulary):
         super().__init__()
         self.fallback = vocabulary.byte_fallback
         self.unknown = min(vocabulary.scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.joined = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary.scores)
         self.pieces = ahocorasick.Automaton()
         for piece, score in vocabulary.scores.items():
             self.pieces.add_word(piece, (len(piece), score))
@@ -61,9 +65,18 @@ class WordCounts(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        n = self[word] = self.count(SPACE + word)
+        n = self[word] = self.count(SPACE + word.replace(" ", SPACE))
         return n
 
+    def total(self, text: str) -> int:
+        """Number of pieces of a whole text."""
+        if not text:
+            return 0
+        text = text.replace(SPACE, " ")
+        if text[0] != " ":
+            text = " " + text
+        return self.count(text.replace(" ", SPACE)) if self.joined else sum(map(self.__getitem__, _WORD.findall(text)))
+
     def count(self, text: str) -> int:
         """Number of pieces in the best split of ``text``."""
         size = len(text)
@@ -98,13 +111,8 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary, text: str = "te
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordCounts(vocabulary)
-        look_up = words.__getitem__
         for batch in batches:
-            totals = []
-            for value in batch.column(text):
-                value = (value.as_py() or "").replace(SPACE, " ")
-                parts = value.split(" ")
-                totals.append(sum(map(look_up, parts[1:] if value[:1] == " " else parts)) if value else 0)
+            totals = [words.total(value.as_py() or "") for value in batch.column(text)]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(totals, pa.int64())],
                                              [*names, "n_tokens"])
 

@@ -40,18 +40,25 @@ def test_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
     vocabulary = token_counts.UnigramVocabulary.from_file()
+    assert "▁▁▁▁" in vocabulary.scores
     pieces = [("<unk>", 0.0), *((f"<0x{k:02X}>", 0.0) for k in range(256)), *vocabulary.scores.items()]
     tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always")
+    tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(prepend_scheme="always", split=False)
     words = token_counts.WordCounts(vocabulary)
-    for text in ["Hello world", "añb  ctd", "漢字 😀😀 ok", "a\n\tb", "unbelievable " * 3, "xqzj" * 40]:
-        assert sum(words[w] for w in text.split(" ")) == len(tokenizer.encode(text, add_special_tokens=False).ids), text
+    for text in ["Hello world", "añb  ctd", "漢字 😀😀 ok", "a\n\tb", "unbelievable " * 3, "xqzj" * 40,
+                 "a    b", "def f(x):\n        return x", "  two", " one", "end   ", " ", " " * 45 + "far", "a ▁ b"]:
+        assert words.total(text) == len(tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
+def test_pieces_that_go_on_behind_a_space():
+    scores = {"▁": -3.0, "a": -2.0, "b": -2.0, "▁a": -2.5, "▁b": -2.5, "a▁b": -1.0}
+    assert token_counts.WordCounts(token_counts.UnigramVocabulary(scores)).total("a b") == 2
 
 
 def test_count_tokens_of_odd_rows(spark):
-    docs = spark.createDataFrame([(1, None), (2, ""), (3, "a")], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "a"), (4, "a    b")], "doc_id long, text string")
     got = token_counts.count_tokens(docs, token_counts.UnigramVocabulary.from_file()).collect()
-    assert {r.doc_id: r.n_tokens for r in got} == {1: 0, 2: 0, 3: 1}
+    assert {r.doc_id: r.n_tokens for r in got} == {1: 0, 2: 0, 3: 1, 4: 3}
 
 
 PAGE = """<html><head><title>T</title></head><body><header><p>Site name and slogan here</p></header><div id="main-nav">a b c d</div>
