@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 GROUPS = 8
 #: Rounds of leaders before the rest is searched by rare shingles.
 LEADER_ROUNDS = 3
-#: Identifiers up to this many (8 bytes each) are sent to every task; more are joined by shuffling.
+#: Text hashes up to this many (8 bytes each) are sent to every task; more are joined by shuffling.
 BROADCAST_IDS = 2_000_000
 
 _SEEDS = np.random.default_rng(20240607).integers(1, 1 << 63, (2 * 2 * GROUPS, 2), np.int64).view(np.uint64) | np.uint64(1)
@@ -70,17 +70,19 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node, shingles`` (sorted 64-bit hashes) of the nodes in ``wanted`` (``node, doc_id``)."""
-    ids = wanted.select("doc_id").distinct()
+    """``node, shingles`` (sorted 64-bit hashes) of the nodes in ``wanted`` (``node, text_hash``)."""
+    hashes = wanted.select("text_hash").distinct()
     if wanted.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+        hashes = F.broadcast(hashes)
 
     def collect(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s for _, _, _, found in _sets(batch.column("text")) for s in found]
+        _, first = np.unique(batch.column("text_hash"), return_index=True)  # copies have the same set
+        sets = [s for _, _, _, found in _sets(batch.column("text").take(pa.array(first))) for s in found]
         return pa.RecordBatch.from_arrays([pa.array(map(_node, sets), pa.int64()),
                                            pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"])
 
-    found = map_batches(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi"), collect, "node long, shingles binary")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash"))
+    found = map_batches(texts.join(hashes, "text_hash", "left_semi"), collect, "node long, shingles binary")
     return found.where("node is not null").dropDuplicates(["node"])
 
 
@@ -140,13 +142,13 @@ def _grouped(docs: DataFrame, percent: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, label`` of every document; texts without words have no label."""
     signed = stored(signatures(docs), "signatures")
     nodes = signed.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), *(F.min(c).alias(c) for c in _SIDES))
+        F.min("text_hash").alias("text_hash"), F.min("n_shingles").alias("n"), *(F.min(c).alias(c) for c in _SIDES))
     keys = F.array(*(F.xxhash64(F.lit(GROUPS * i + j), f"left_{i}", f"right_{j}") for i in range(GROUPS) for j in range(GROUPS)))
     tables = nodes.select("node", "n", F.explode(keys).alias("key"))
     shared = tables.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high").select("key")
     members = stored(tables.join(shared, "key"), "members")
     degree = members.groupBy("node").agg(F.count("*").alias("degree"))
-    wanted = stored(degree.join(nodes.select("node", "doc_id", "n"), "node"), "candidates")
+    wanted = stored(degree.join(nodes.select("node", "text_hash", "n"), "node"), "candidates")
     sets = stored(_shingle_sets(docs, wanted), "shingles")
     labels = wanted.select("node", F.col("node").alias("label"))
     # The node in most shared tables is likely the original of a group, so it leads.

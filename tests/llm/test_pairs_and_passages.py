@@ -59,6 +59,13 @@ def test_one_document_of_each_group_stays(docs):
     assert 0 in ids and 12 not in ids and len(ids) == len(set(ids)) and None in ids
 
 
+def test_near_copies_without_id_are_found(spark):
+    rows = [(None if k else 7, t) for k, t in enumerate(_texts()[:3])] + [(None, " ".join(_words(5, 40)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.text for r in near_duplicates.without_near_duplicates(docs, 85).collect()} == {rows[0][1], rows[3][1]}
+    assert near_duplicates.without_near_duplicates(docs.where("doc_id is null"), 85).count() == 2
+
+
 @pytest.mark.parametrize("together", [2_000, 2])
 def test_repeats_match_brute_force(docs, monkeypatch, together):
     """With the low bound, common beginnings take the way that counts by hash."""
