@@ -184,33 +184,37 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
 
 def _linked(sets: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     """``node, label``: components of the sets alike enough."""
-    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum(F.size("codes")) / BLOCK_SHINGLES))
-    placed = sets.join(clusters, "node")
-    placed = stored(placed.join(placed.groupBy("cluster").agg(blocks.alias("blocks")), "cluster"), "clusters")
+    blocks = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("length") / BLOCK_SHINGLES))
+    placed = sets.select("node", F.size("codes").alias("length")).join(clusters, "node")
+    placed = stored(placed.join(placed.groupBy("cluster").agg(blocks.alias("blocks")), "cluster").drop("length"), "clusters")
     labels = placed.select("node", F.col("node").alias("label"))
     yes = F.lit(True)
+    divided = F.col("blocks") > 1
+
+    def links_of(rows: DataFrame, *keys: str) -> DataFrame:
+        # Where each set goes is settled on narrow rows; only then do its shingles move.
+        return stored(_block_links(stored(rows, "dealt").join(sets, "node"), ["cluster", *keys], percent), "links")
+
     for salt in range(2):
         block = F.pmod(F.xxhash64("node", F.lit(salt)), "blocks").alias("block")
-        rows = placed.where("blocks > 1") if salt else placed
-        rows = rows.join(labels, "node").select("cluster", block, "node", "n", "codes", "label", yes.alias("is_stored"), yes.alias("asks"))
-        links = stored(_block_links(rows, ["cluster", "block"], percent), "links")
-        labels = _merged(labels, links)
+        rows = (placed.where(divided) if salt else placed).join(labels, "node")
+        labels = _merged(labels, links_of(
+            rows.select("cluster", block, "node", "label", yes.alias("is_stored"), yes.alias("asks")), "block"))
     # What is still apart in a divided cluster meets all of its blocks.
-    rows = placed.where("blocks > 1").join(labels, "node")
+    rows = placed.where(divided).join(labels, "node")
     largest = (rows.groupBy("cluster", "label").agg(F.count("*").alias("size"))
                .groupBy("cluster").agg(F.max_by("label", F.struct("size", "label")).alias("largest")))
     rows = rows.join(largest, "cluster")
     outside = rows.where("label != largest")
     outer = outside.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("outer_blocks"))
     block, outer_block = F.pmod(F.xxhash64("node"), "blocks"), F.pmod(F.xxhash64("node"), "outer_blocks")
-    columns = ["cluster", "node", "n", "codes", "label"]
+    columns = ["cluster", "node", "label"]
     inner = rows.join(outer, "cluster").select(*columns, yes.alias("is_stored"), (~yes).alias("asks"), block.alias("block"),
                                                F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("outer_block"))
     asking = outside.join(outer, "cluster").select(*columns, (~yes).alias("is_stored"), yes.alias("asks"),
                                                    F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                                                    outer_block.alias("outer_block"))
-    links = stored(_block_links(inner.unionByName(asking), ["cluster", "block", "outer_block"], percent), "links")
-    return _merged(labels, links)
+    return _merged(labels, links_of(inner.unionByName(asking), "block", "outer_block"))
 
 
 def ngram_join(docs: DataFrame, percent: int = 80) -> DataFrame:
