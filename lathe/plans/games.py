@@ -350,3 +350,10 @@ def games_in_range_from_database(spark: SparkSession, url: str, table: str, prop
                     num_partitions=slices)
     games = raw.toDF(*[c.lower() for c in raw.columns]).select("name", "time", "result", "hosts", "game")
     return G.filter_time_range(games, start, end)
+
+
+def schedule_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team: mean score margin, and the rating that corrects it for the opponents met."""
+    from lathe.operators.ratings import schedule_adjusted_ratings as ratings
+
+    return ratings(_games(spark, tables_dir))
