@@ -235,3 +235,41 @@ SLOT_MIN_SQL = f"SELECT time_slot, min_value FROM ({SLOT_FEATURES_SQL})"
 SLOT_MAX_SQL = f"SELECT time_slot, max_value FROM ({SLOT_FEATURES_SQL})"
 SLOT_RMS_SQL = f"SELECT time_slot, root_mean_square FROM ({SLOT_FEATURES_SQL})"
 SINK_PARTITION_SQL = "SELECT id, value, '2015-04-03' AS date FROM readings"
+
+
+def tool_life_features(spark: SparkSession, tables_dir: str, topic: str = "spindle-raw") -> DataFrame:
+    """Features of one topic's readings over each tool's life, from one tool change in the text messages to the next."""
+    from lathe.operators.tool_life import tool_life_features as lives
+
+    signals = read_table(spark, tables_dir, "signal_messages").where(F.col("topic") == topic)
+    return lives(signals, read_table(spark, tables_dir, "text_messages"))
+
+
+def features_to_date(spark: SparkSession, tables_dir: str, topic: str = "spindle-raw", summaries: str | None = None) -> DataFrame:
+    """Per day and slot, features of one topic's readings up to that day, from daily summaries kept under ``summaries``.
+
+    Days that are stored there already are not computed again.
+    """
+    from lathe.operators import to_date
+    from lathe.session import new_work_dir
+
+    path = summaries or new_work_dir(spark, "daily-summaries")
+    to_date.add_days(read_table(spark, tables_dir, "signal_messages").where(F.col("topic") == topic), path)
+    return to_date.features_to_date(to_date.stored_summaries(spark, path))
+
+
+_TOPIC_READINGS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", ts_ms, f[1] AS token, CAST(f[2] AS DOUBLE) AS value
+FROM (SELECT *, string_split(value, chr(9)) AS f FROM signal_messages WHERE topic = 'spindle-raw')
+WHERE len(f) >= 2 AND regexp_full_match(f[1], '([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') AND regexp_full_match(substr(f[1], 4, 1), '[0-9]')
+  AND regexp_full_match(f[2], '[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+"""
+TOOL_LIFE_FEATURES_SQL = f"""
+WITH c AS (SELECT ts_ms AS started_ms, lead(ts_ms) OVER (ORDER BY ts_ms) AS ended_ms, row_number() OVER (ORDER BY ts_ms) AS life
+           FROM (SELECT DISTINCT ts_ms FROM text_messages WHERE contains(value, '换刀'))),
+lives AS (SELECT * FROM c UNION ALL SELECT NULL, (SELECT min(started_ms) FROM c), 0)
+SELECT life, started_ms, ended_ms, count(*) AS readings, avg(value) AS average_value, min(value) AS min_value,
+       max(value) AS max_value, sqrt(avg(value * value)) AS root_mean_square
+FROM ({_TOPIC_READINGS_SQL}) r JOIN lives ON r.ts_ms >= coalesce(started_ms, r.ts_ms) AND r.ts_ms < coalesce(ended_ms, r.ts_ms + 1)
+GROUP BY life, started_ms, ended_ms
+"""
