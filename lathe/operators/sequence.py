@@ -41,3 +41,22 @@ def with_global_offsets(df: DataFrame, order: list[str], weight: str, out: str =
         .withColumn(out, (F.col("_range_start") + F.col("_inner")).cast("long"))
         .drop("_range", "_range_start", "_inner")
     )
+
+
+def with_rows_before(df: DataFrame, keys: list[str], block: str, order: list[str], n: int) -> DataFrame:
+    """``df`` and, for every group of ``keys`` and ``block``, copies of the ``n`` rows before it, marked ``is_before``.
+
+    A window function over the ``n`` rows before each row can then run per ``block`` instead of over a whole group of
+    ``keys``, which may hold a large part of all rows.  ``block`` must rise with ``order``, a total order within ``keys``.
+    """
+    columns = df.columns
+    last_first = Window.partitionBy(*keys, block).orderBy(*(F.desc(c) for c in order))
+    ends = (df.withColumn("_n", F.row_number().over(last_first)).where(F.col("_n") <= n)
+            .groupBy(*keys, block).agg(F.array_sort(F.collect_list(F.struct(*order, F.struct(*columns).alias("_row")))).alias("_end")))
+    # Every block that exists has a row, so n blocks back are enough.
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(-n, -1)
+    rows = F.flatten(F.collect_list("_end").over(earlier))
+    before = (ends.select(F.col(block).alias("_block"), rows.alias("_rows"))
+              .select("_block", F.explode(F.slice("_rows", F.greatest(F.lit(1), F.size("_rows") - n + 1), n)).alias("_e"))
+              .select("_e._row.*", "_block").withColumn(block, F.col("_block")).drop("_block"))
+    return df.withColumn("is_before", F.lit(False)).unionByName(before.withColumn("is_before", F.lit(True)))

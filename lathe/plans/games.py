@@ -357,3 +357,44 @@ def schedule_adjusted_ratings(spark: SparkSession, tables_dir: str) -> DataFrame
     from lathe.operators.ratings import schedule_adjusted_ratings as ratings
 
     return ratings(_games(spark, tables_dir))
+
+
+def rolling_win_rate(spark: SparkSession, tables_dir: str, n: int = 10, form_table: str | None = None) -> DataFrame:
+    """Per team and game, the win rate over its last ``n`` games; each team's latest row goes to a form table."""
+    from lathe.operators.form import latest_form
+    from lathe.operators.form import rolling_win_rate as rolling
+    from lathe.session import new_table_name, new_work_dir, stored
+    from lathe.sources.catalog import save_table
+
+    rows = stored(rolling(_games(spark, tables_dir), n), "rolling-win-rate")
+    save_table(latest_form(rows), form_table or new_table_name("team_form"), path=None if form_table else new_work_dir(spark, "team-form"))
+    return rows
+
+
+_DECIDED_SQL = """
+SELECT time, game, regexp_extract(p[1], '[\\x{4E00}-\\x{9FFF}]+', 0) AS one, regexp_extract(p[2], '[\\x{4E00}-\\x{9FFF}]+', 0) AS two,
+       TRY_CAST(regexp_extract(p[1], '[0-9]+', 0) AS BIGINT) AS a, TRY_CAST(regexp_extract(p[2], '[0-9]+', 0) AS BIGINT) AS b
+FROM (SELECT DISTINCT time, game, string_split(replace(game, '76人', '七六人'), '-') AS p FROM games WHERE time IS NOT NULL)
+"""
+ROLLING_WIN_RATE_SQL = f"""
+WITH d AS (SELECT * FROM ({_DECIDED_SQL}) WHERE one <> '' AND two <> '' AND one <> two AND a <> b),
+s AS (SELECT one AS team, time, game, a > b AS won FROM d UNION ALL SELECT two, time, game, b > a FROM d)
+SELECT team, time, game, count(*) OVER w AS games, CAST(count_if(won) OVER w AS BIGINT) AS wins,
+       (count_if(won) OVER w) / (count(*) OVER w) AS win_rate
+FROM s WINDOW w AS (PARTITION BY team ORDER BY time, game ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+
+def standouts_and_win_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's number of standout players beside its record in the season range; a team needs either."""
+    from pyspark.sql import functions as F
+
+    from lathe.functions.games import normalize_aliases
+    from lathe.operators import players as P
+
+    players = read_table(spark, tables_dir, "players").where("team is not null and player is not null")
+    counts = P.team_player_counts(P.priority_union(P.standout_candidates(players.withColumn("team", normalize_aliases("team")))))
+    record = team_standings(spark, tables_dir).select("team", "wins", "games", "win_rate")
+    none = F.lit(0).cast("long")
+    return counts.join(record, "team", "full").select(
+        "team", *(F.coalesce(c, none).alias(c) for c in ("players", "wins", "games")), "win_rate")

@@ -273,3 +273,20 @@ SELECT life, started_ms, ended_ms, count(*) AS readings, avg(value) AS average_v
 FROM ({_TOPIC_READINGS_SQL}) r JOIN lives ON r.ts_ms >= coalesce(started_ms, r.ts_ms) AND r.ts_ms < coalesce(ended_ms, r.ts_ms + 1)
 GROUP BY life, started_ms, ended_ms
 """
+
+
+def slot_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per time slot, the change of each feature from one archived run to the next."""
+    from lathe.operators.form import slot_feature_drift as drift
+
+    return drift(read_table(spark, tables_dir, "feature_runs"))
+
+
+SLOT_FEATURE_DRIFT_SQL = """
+SELECT time_slot, run_id, run_at, previous_run_id, average_change, min_change, max_change, rms_change FROM (
+  SELECT time_slot, run_id, run_at, lag(run_id) OVER w AS previous_run_id,
+         average_value - lag(average_value) OVER w AS average_change, min_value - lag(min_value) OVER w AS min_change,
+         max_value - lag(max_value) OVER w AS max_change, root_mean_square - lag(root_mean_square) OVER w AS rms_change
+  FROM (SELECT DISTINCT * FROM feature_runs) WINDOW w AS (PARTITION BY time_slot ORDER BY run_at, run_id))
+WHERE previous_run_id IS NOT NULL
+"""
