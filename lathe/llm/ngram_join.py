@@ -28,6 +28,8 @@ from lathe.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: A block of a cluster holds about this many sets and shingles.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 2_000_000
+#: Text hashes up to this many (8 bytes each) are sent to every task; more are joined by shuffling.
+BROADCAST_IDS = 2_000_000
 #: Share of all shingle hashes that the first test counts; with a third, texts that share less than 40 % drop out.
 COUNTED = np.uint64((1 << 64) // 3)
 
@@ -89,7 +91,10 @@ def _ordered_sets(docs: DataFrame, wanted: DataFrame, percent: int) -> DataFrame
         return pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array([s.view(np.int64) for s in found.values()],
                                                                                 pa.list_(pa.int64()))], ["node", "shingles"])
 
-    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(wanted.select("text_hash"), "text_hash", "left_semi")
+    hashes = wanted.select("text_hash")
+    if wanted.count() <= BROADCAST_IDS:
+        hashes = F.broadcast(hashes)
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(hashes, "text_hash", "left_semi")
     sets = map_batches(texts, collect, "node long, shingles array<long>").dropDuplicates(["node"])
     rows = stored(sets.select("node", F.explode("shingles").alias("shingle")), "shingles")
     often = rows.groupBy("shingle").agg(F.count("*").alias("df")).where("df > 1")
