@@ -39,6 +39,8 @@ GRAM = 64
 MOST_TOGETHER = 2_000
 #: Suffixes that one task merges, about.
 MERGED_TOGETHER = 50_000
+#: Hashes and document keys up to this many (8 bytes each) are sent to every task; more are joined by shuffling.
+BROADCAST_IDS = 4_000_000
 
 Span = tuple[int, int]
 _ENTRY = "<HHHqq"  # shared bytes, further bytes, bytes before, document, place
@@ -307,6 +309,11 @@ def join_spans(spans) -> list[Span]:
     return out
 
 
+def _bounded(ids: DataFrame) -> DataFrame:
+    """``ids`` (one long), sent to every task if they are few enough."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple], names: list[str], kinds: list[pa.DataType],
                  schema: str) -> DataFrame:
     """``docs`` without ``text``, with the columns that ``finish(text as UTF-8, repeated spans)`` gives.
@@ -319,7 +326,9 @@ def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple],
     kept_schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     docs = docs.select(*columns, F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     docs = docs.withColumn("document", F.xxhash64(*(["doc_id"] if "doc_id" in columns else []), "text"))
-    places = _places(docs)
+    # Most beginnings occur once.  They are found by their hashes alone, before any place is sent.
+    again = stored(_places(docs).groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "beginnings")
+    places = stored(_places(docs).join(_bounded(again), "gram", "left_semi"), "places")
     # Equal stretches repeat throughout; one of each kind stands for all where kinds with the same beginning are compared.
     alike = places.groupBy("gram", "whole").agg(F.count("*").alias("copies"), F.min(F.struct("document", "at")).alias("one"))
     grams = alike.groupBy("gram").agg(F.count("*").alias("n"), F.max("copies").alias("most")).where("n > 1 or most > 1")
@@ -353,8 +362,14 @@ def with_repeats(docs: DataFrame, finish: Callable[[bytes, list[Span]], tuple],
              pa.array([[x for s in own for x in s] for own in spans], span_kind), pa.array(unclear, place_kind)],
             [*columns, "document", *names, "text", "spans", "open"])
 
+    marks = stored(marks, "marks")
+    marked = _bounded(marks.select("document"))
+    # Texts that repeat nothing are finished where they are read; only the others are sent to their places.
+    settled = "array<struct<at: long, gram: long, n: long, same: boolean, compared: boolean>>"
+    alone = docs.join(marked, "document", "left_anti").withColumn("places", F.lit(None).cast(settled))
+    others = docs.join(marked, "document", "left_semi").join(marks, "document").withColumn("places", F.col("places").cast(settled))
     first = stored(map_batches(
-        docs.join(marks, "document", "left").select(*columns, "document", "text", "places"), settle,
+        alone.unionByName(others).select(*columns, "document", "text", "places"), settle,
         f"{kept_schema}document long, {schema}, text binary, spans array<long>, open array<struct<at: long, gram: long, n: long>>"),
         "repeats")
     unclear = first.where("open is not null")
