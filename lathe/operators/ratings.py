@@ -46,22 +46,22 @@ def season_pairs(games: DataFrame, aliases: Mapping[str, str] | None = None, sta
             .groupBy("season", "team", "opponent").agg(F.count("*").alias("games"), F.sum("lead").alias("margin")))
 
 
-def _solve_season(pairs: pd.DataFrame) -> pd.DataFrame:
-    """All ratings of one season.  The shortest of all solutions averages zero in every linked group."""
-    teams, at = np.unique(pairs["team"].to_numpy(str), return_inverse=True)
-    met = np.searchsorted(teams, pairs["opponent"].to_numpy(str))
-    games, total = np.bincount(at, pairs["games"]), np.bincount(at, pairs["margin"])
-    matrix = np.diag(games)
-    matrix[at, met] -= pairs["games"]
-    rating = np.linalg.lstsq(matrix, total, rcond=None)[0]
-    return pd.DataFrame({"season": pairs["season"].iloc[0], "team": teams, "games": games.astype("int64"), "margin": total / games, "rating": rating})
-
-
 def solve_ratings(pairs: DataFrame) -> DataFrame:
     """``season, team, games, margin, rating`` from the pairs of ``season_pairs``."""
+
+    def solve(pairs: pd.DataFrame) -> pd.DataFrame:
+        """All ratings of one season.  The shortest of all solutions averages zero in every linked group."""
+        teams, at = np.unique(pairs["team"].to_numpy(str), return_inverse=True)
+        met = np.searchsorted(teams, pairs["opponent"].to_numpy(str))
+        games, total = np.bincount(at, pairs["games"]), np.bincount(at, pairs["margin"])
+        matrix = np.diag(games)
+        matrix[at, met] -= pairs["games"]
+        rating = np.linalg.lstsq(matrix, total, rcond=None)[0]
+        return pd.DataFrame({"season": pairs["season"].iloc[0], "team": teams, "games": games.astype("int64"), "margin": total / games, "rating": rating})
+
     pairs = stored(pairs, "pairs")
     large = stored(pairs.select("season", "team").distinct().groupBy("season").count().where(F.col("count") > DIRECT_TEAMS).select("season"), "large_seasons")
-    solved = pairs.join(large, "season", "left_anti").groupBy("season").applyInPandas(_solve_season, RATINGS)
+    solved = pairs.join(large, "season", "left_anti").groupBy("season").applyInPandas(solve, RATINGS)
     return solved if large.isEmpty() else solved.unionByName(_solve_by_rounds(pairs.join(large, "season", "left_semi")))
 
 
