@@ -17,6 +17,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ CONTROL = [START, SEP, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]",
 _ESCAPE = re.compile("|".join(rf"{re.escape(c[0])}(?=\\*{re.escape(c[1:])})" for c in CONTROL))
 _UNESCAPE = re.compile("|".join(rf"(?<={re.escape(c[0])})\\(?=\\*{re.escape(c[1:])})" for c in CONTROL))
 
+_LONG_SPACE = re.compile(r"\s{10000}")
+
 
 def escape(text: str) -> str:
     """``text`` without control strings; ``unescape`` restores it exactly."""
@@ -43,6 +46,12 @@ def unescape(text: str) -> str:
     return _UNESCAPE.sub("", text)
 
 
+def encode(coder: tiktoken.Encoding, text: str) -> list[int]:
+    """Ids of ``text`` as ordinary text; very long white space, which the tokenizer can't match, is cut in pieces."""
+    cuts = [0, *(found.end() for found in _LONG_SPACE.finditer(text)), len(text)]
+    return [i for a, b in pairwise(cuts) for i in coder.encode_ordinary(text[a:b])]
+
+
 @dataclass
 class Encoder:
     """A byte-level BPE vocabulary (contents of a rank file) with three reserved ids above it."""
@@ -82,7 +91,7 @@ def format_turns(conversations: DataFrame, encoder: Encoder) -> DataFrame:
             heads = [escape(r) for r in roles]
             ids, masks = [], []
             for role, head, text in zip(roles, heads, texts, strict=True):
-                segments = [[start], coder.encode_ordinary(head), [sep], coder.encode_ordinary(text), [end]]
+                segments = [[start], encode(coder, head), [sep], encode(coder, text), [end]]
                 edges = np.cumsum([len(s) for s in segments])
                 step = np.zeros(edges[-1] + 1, np.int8)
                 step[edges[2]] += role == "assistant"

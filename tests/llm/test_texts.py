@@ -36,6 +36,16 @@ def test_conversations_round_trip(spark):
     assert first == [sum(sizes[:k]) for k in range(4)]
 
 
+def test_very_long_white_space_is_encoded(spark):
+    # Made up: one turn of a million spaces and one of as many line ends.
+    rows = spark.createDataFrame([(1, 0, "user", " " * 1_000_000), (1, 1, "assistant", "a" + "\n" * 1_000_000 + "b")],
+                                 "conv_id long, turn long, role string, text string")
+    encoder = chat.Encoder.from_file()
+    got = chat.read_back(chat.format_turns(rows, encoder), encoder).first()
+    assert got.loss_sha256 == hashlib.sha256(("a" + "\n" * 1_000_000 + "b").encode()).hexdigest() and got.n_turns == 2
+    assert chat.read_back(chat.format_turns(rows.limit(0), encoder), encoder).count() == 0
+
+
 def test_counts_equal_the_tokenizer():
     from tokenizers import Tokenizer, models, pre_tokenizers
 
