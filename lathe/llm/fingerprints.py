@@ -1,22 +1,28 @@
 """I-Match document fingerprints with randomised lexicons.
 
 Terms that occur in nearly every text or in almost none say little about which text this is, so only terms within a
-band of document frequency make up the lexicon.  A fingerprint has ``SUBSETS`` parts.  Part k thins the lexicon at
-random (a seeded order of its terms, halved until one more cut would leave the text nothing) and hashes the text's
-distinct terms that remain.  Subsets of a fixed size would all change with a heavy edit; thinned to the text, each
-survives with the share of terms that do, so the share of equal parts measures likeness.  Only Spark's own functions
-are used.
+band of document frequency make up the lexicon.  Random subsets of the lexicon are drawn at every density from all of
+its terms down to one in 2, 4, 8 and so on.  A part of a fingerprint is one hash of the sorted distinct terms that a
+text has in one subset, so it stays equal only while none of them is added or removed.  Dense subsets change with
+every edit and thin ones are mostly empty; a text uses the two densities at which its subsets hold about one term.
+Only Spark's own functions are used.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lathe.llm.storage import stored
 
-SUBSETS = 16
-PART_CHARS = 8
+#: Subsets at each density: ``DRAWS`` independent draws of ``CELLS`` subsets without common terms.
+DRAWS, CELLS = 4, 8
+SUBSETS = DRAWS * CELLS
+LEVEL_CHARS, PART_CHARS = 2, 4
+#: Part of a subset in which a text has no term: the end of Spark's hash of an empty array.
+NO_TERMS = "002a"
 #: A lexicon up to this many terms is sent to every task; a larger one is joined by shuffling.
 BROADCAST_TERMS = 1_000_000
 
@@ -39,29 +45,58 @@ def lexicon(docs: DataFrame, least_share: float = 0.001, most_share: float = 0.1
                   "lexicon")
 
 
+def _cell(term: Column, draw: Column, level: Column) -> Column:
+    """The subset of a draw that has ``term``, of the 2 ** ``level`` subsets into which the draw deals all terms."""
+    return F.xxhash64(term, draw).bitwiseAND(F.element_at(F.array(*(F.lit((1 << k) - 1) for k in range(63))), level + 1))
+
+
 def fingerprints(texts: DataFrame, key: list[str], terms: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``key``, the numeric columns ``keep`` and ``fingerprint`` of each row's ``text``; ``key`` must be unique.
 
-    Equal texts get equal fingerprints.  A text without a lexicon term is fingerprinted by its other terms; a text
-    without any, or null, gets zeros.
+    A fingerprint is its level (the first density is one term in 2 ** level) and the parts of both densities in hex.
+    Equal texts get equal fingerprints.  A text whose subsets hold no lexicon term is fingerprinted by its other terms;
+    a text without any, or null, has level 0 and no terms in any part.
     """
     keep = keep or []
     known = terms.select("term", F.lit(True).alias("in_lexicon"))
     if known.count() <= BROADCAST_TERMS:
         known = F.broadcast(known)
-    rows = texts.select(*key, *keep, F.explode_outer(term_hashes(F.coalesce("text", F.lit("")))).alias("term"))
-    # Other terms come after every lexicon term, whatever the subset's order.
-    last = F.when(F.col("in_lexicon"), F.lit(0)).otherwise(F.lit(1 << 62)).cast("long")
-    parts = [F.min(F.when(F.col("term").isNotNull(), F.shiftrightunsigned(F.xxhash64("term", F.lit(k)), 2) + last))
-             .alias(f"part_{k}") for k in range(SUBSETS)]
-    found = rows.join(known, "term", "left").groupBy(*key).agg(*(F.max(c).alias(c) for c in keep), *parts)
-    text = F.concat(*(F.coalesce(F.right(F.lpad(F.lower(F.hex(f"part_{k}")), 16, "0"), F.lit(PART_CHARS)),
-                                 F.lit("0" * PART_CHARS)) for k in range(SUBSETS)))
-    return found.select(*key, *keep, text.alias("fingerprint"))
+    own = texts.select(*key, *keep, term_hashes(F.coalesce("text", F.lit(""))).alias("_terms"))
+    level = F.floor(F.log2(F.greatest(F.size("_terms"), F.lit(1)))).cast("int")
+    rows = own.select(*key, *keep, level.alias("level"), "_terms").select(*key, *keep, "level", F.posexplode_outer("_terms").alias("_at", "term"))
+    # Terms outside of all subsets are dropped here; a text's first term stays, so that every text does.
+    used = reduce(Column.__or__, (_cell(F.col("term"), F.lit(draw), F.col("level")) < CELLS for draw in range(DRAWS)))
+    chosen = rows.withColumn("used", used & F.col("term").isNotNull()).where("used or coalesce(_at, 0) = 0")
+    found = (chosen.join(known, "term", "left").groupBy(*key)
+             .agg(*(F.max(c).alias(c) for c in [*keep, "level"]),
+                  F.collect_list(F.when(F.col("used") & F.col("in_lexicon"), F.col("term"))).alias("inside"),
+                  F.collect_list(F.when(F.col("used"), F.col("term"))).alias("every"))
+             .select(*key, *keep, "level", F.sort_array(F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("every"))).alias("sorted")))
+
+    def part(k: Column) -> Column:
+        draw, cell = F.floor(k / CELLS).cast("int") % DRAWS, k % CELLS
+        density = F.col("level") + F.floor(k / SUBSETS).cast("int")
+        mine = F.filter("sorted", lambda t: _cell(t, draw, density) == cell)
+        return F.lpad(F.lower(F.hex(F.xxhash64(mine).bitwiseAND(F.lit(0xFFFF)))), PART_CHARS, "0")
+
+    parts = F.transform(F.array(*map(F.lit, range(2 * SUBSETS))), part)
+    return found.select(*key, *keep, F.concat(F.lpad(F.lower(F.hex("level")), LEVEL_CHARS, "0"), F.array_join(parts, "")).alias("fingerprint"))
 
 
 def likeness(one: str, other: str) -> Column:
-    """Share of equal parts of two fingerprint columns, 0 to 1."""
-    equal = [(F.substring(one, 1 + k * PART_CHARS, PART_CHARS) == F.substring(other, 1 + k * PART_CHARS, PART_CHARS))
-             .cast("int") for k in range(SUBSETS)]
-    return sum(equal[1:], equal[0]) / F.lit(float(SUBSETS))
+    """Share of equal parts of two fingerprint columns, 0 to 1, among the subsets where either text has terms.
+
+    Parts of the same density are compared; texts whose sizes have no density in common have a likeness of 0.
+    """
+    def level(name: str) -> Column:
+        return F.conv(F.substring(name, 1, LEVEL_CHARS), 16, 10).cast("int")
+
+    def part(name: str, k: Column) -> Column:
+        return F.substring(F.col(name), F.lit(1 + LEVEL_CHARS) + PART_CHARS * k, F.lit(PART_CHARS))
+
+    shift = SUBSETS * (level(one) - level(other))
+    pairs = F.transform(F.filter(F.array(*map(F.lit, range(2 * SUBSETS))), lambda k: (k + shift).between(0, 2 * SUBSETS - 1)),
+                        lambda k: F.struct(part(one, k).alias("a"), part(other, k + shift).alias("b")))
+    filled = F.filter(pairs, lambda p: (p.a != NO_TERMS) | (p.b != NO_TERMS))
+    equal = F.filter(filled, lambda p: p.a == p.b)
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.size(equal) / F.greatest(F.size(filled), F.lit(1)))

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+import xxhash
 
 from lathe.llm import decontamination, fingerprints, near_duplicates, repeated_passages
 
@@ -105,17 +107,94 @@ def test_reordered_leak_is_found_and_clean_text_stays(spark, docs):
     assert decontamination.find_leaks(rows, benchmark.limit(0)).count() == 0
 
 
-def test_equal_texts_have_equal_fingerprints(docs):
+def test_short_items_are_found_inside_longer_texts(spark):
+    rows = spark.createDataFrame([(1, "so Red  fox runs here today"), (2, "red and fox runs"), (3, "red fox runs"), (4, None)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "red fox runs"), (8, "one two three four five six")], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in decontamination.find_leaks(rows, benchmark).collect()) == [(1, 7, 1.0), (3, 7, 1.0)]
+
+
+def _tiles(item: list[int], text: list[int], size: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling that tries every pair of places."""
+    item, text, tiles = [*item], [*text], []
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(text)):
+                n = 0
+                while a + n < len(item) and b + n < len(text) and item[a + n] == text[b + n]:
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < size:
+            return tiles
+        tiles.append((a, b, n))
+        item[a:a + n], text[b:b + n] = [-1] * n, [-2] * n
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_leaks_equal_tiling_by_brute_force(seed):
+    r = random.Random(seed)
+    items = [[r.randrange(2 + seed % 3) for _ in range(r.randint(1, 25))] for _ in range(4)]
+    texts = [[r.randrange(2 + seed % 3) for _ in range(r.randint(0, 40))] for _ in range(4)]
+
+    def said(rows):
+        return [" ".join(f"w{x}" for x in row) for row in rows]
+
+    want = []
+    for row, text in enumerate(texts):
+        for k, item in enumerate(items):
+            tiles = _tiles(item, text, min(5, len(item)))
+            covered = sum(t[2] for t in tiles) / len(item)
+            if covered >= 0.5:
+                want.append((row, k, covered, len(tiles), tiles[0][2]))
+    assert sorted(decontamination._matcher(list(enumerate(said(items))), 0.5)(pa.array(said(texts)))) == want
+
+
+def test_a_million_equal_words_are_tiled():
+    match = decontamination._matcher([(1, "same " * 1_000)], 0.5)
+    assert match(pa.array(["same " * 1_000_000])) == [(0, 1, 1.0, 1, 1_000)]
+
+
+def _fingerprint(text: str, lexicon: set[int]) -> str:
+    """The fingerprint in plain Python, with Spark's chained 64-bit hashes."""
+    def chained(values, seed=42):
+        for value in values:
+            seed = xxhash.xxh64_intdigest(value, seed)
+        return seed
+
+    def signed(h):
+        return h - (1 << 64) if h >> 63 else h
+
+    def in_subset(term, draw, level):
+        return chained([term.to_bytes(8, "little", signed=True), draw.to_bytes(4, "little")]) & ((1 << level) - 1)
+
+    terms = {signed(chained([w.encode()])) for w in text.lower().split()}
+    level = max(len(terms), 1).bit_length() - 1
+    used = {t for t in terms if any(in_subset(t, draw, level) < 8 for draw in range(4))}
+    used = sorted(used & lexicon or used)
+    out = f"{level:02x}"
+    for density in (level, level + 1):
+        for draw in range(4):
+            for cell in range(8):
+                mine = [t.to_bytes(8, "little", signed=True) for t in used if in_subset(t, draw, density) == cell]
+                out += f"{chained(mine) & 0xFFFF:04x}"
+    return out
+
+
+def test_fingerprints_equal_plain_python(docs):
     terms = fingerprints.lexicon(docs)
     keyed = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
     got = {r.doc_id: r.fingerprint for r in fingerprints.fingerprints(keyed, ["doc_id"], terms).collect()}
-    assert got[0] == got[12] and got[0] != got[7] and len(got[13]) == len(got[0])
-    near = sum(got[0][k:k + 8] == got[1][k:k + 8] for k in range(0, 128, 8))
-    far = sum(got[0][k:k + 8] == got[7][k:k + 8] for k in range(0, 128, 8))
-    assert near > far
+    known = {r.term for r in terms.collect()}
+    assert got == {r.doc_id: _fingerprint(r.text or "", known) for r in keyed.collect()}
+    assert got[0] == got[12] and got[0] != got[7]
+    pairs = docs.sparkSession.createDataFrame([(got[0], got[12]), (got[0], got[1]), (got[0], got[7]), (got[13], got[0])], "a string, b string")
+    same, near, far, none = (r[0] for r in pairs.select(fingerprints.likeness("a", "b")).collect())
+    assert same == 1 and 1 > near > 0.5 and far < 0.1 and none == 0
 
 
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none).count() == 0
     assert repeated_passages.cut_repeats(none).count() == 0
+    assert fingerprints.fingerprints(none, ["doc_id"], fingerprints.lexicon(none)).count() == 0
