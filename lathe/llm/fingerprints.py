@@ -73,14 +73,16 @@ def fingerprints(texts: DataFrame, key: list[str], terms: DataFrame, keep: list[
                   F.collect_list(F.when(F.col("used"), F.col("term"))).alias("every"))
              .select(*key, *keep, "level", F.sort_array(F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.col("every"))).alias("sorted")))
 
-    def part(k: Column) -> Column:
-        draw, cell = F.floor(k / CELLS).cast("int") % DRAWS, k % CELLS
-        density = F.col("level") + F.floor(k / SUBSETS).cast("int")
-        mine = F.filter("sorted", lambda t: _cell(t, draw, density) == cell)
+    # One list of terms with their subsets, at both densities of every draw; each part picks its own.
+    dealt = found.withColumn("sorted", F.transform("sorted", lambda t: F.struct(t.alias("term"), *(
+        _cell(t, F.lit(draw), F.col("level") + thinner).alias(f"in_{thinner}_{draw}") for thinner in (0, 1) for draw in range(DRAWS)))))
+
+    def part(thinner: int, draw: int, cell: int) -> Column:
+        mine = F.transform(F.filter("sorted", lambda t: t[f"in_{thinner}_{draw}"] == cell), lambda t: t.term)
         return F.lpad(F.lower(F.hex(F.xxhash64(mine).bitwiseAND(F.lit(0xFFFF)))), PART_CHARS, "0")
 
-    parts = F.transform(F.array(*map(F.lit, range(2 * SUBSETS))), part)
-    return found.select(*key, *keep, F.concat(F.lpad(F.lower(F.hex("level")), LEVEL_CHARS, "0"), F.array_join(parts, "")).alias("fingerprint"))
+    parts = [part(thinner, draw, cell) for thinner in (0, 1) for draw in range(DRAWS) for cell in range(CELLS)]
+    return dealt.select(*key, *keep, F.concat(F.lpad(F.lower(F.hex("level")), LEVEL_CHARS, "0"), *parts).alias("fingerprint"))
 
 
 def likeness(one: str, other: str) -> Column:
@@ -88,15 +90,20 @@ def likeness(one: str, other: str) -> Column:
 
     Parts of the same density are compared; texts whose sizes have no density in common have a likeness of 0.
     """
+    dense, thin = 1 + LEVEL_CHARS, 1 + LEVEL_CHARS + SUBSETS * PART_CHARS
+
     def level(name: str) -> Column:
         return F.conv(F.substring(name, 1, LEVEL_CHARS), 16, 10).cast("int")
 
-    def part(name: str, k: Column) -> Column:
-        return F.substring(F.col(name), F.lit(1 + LEVEL_CHARS) + PART_CHARS * k, F.lit(PART_CHARS))
-
-    shift = SUBSETS * (level(one) - level(other))
-    pairs = F.transform(F.filter(F.array(*map(F.lit, range(2 * SUBSETS))), lambda k: (k + shift).between(0, 2 * SUBSETS - 1)),
-                        lambda k: F.struct(part(one, k).alias("a"), part(other, k + shift).alias("b")))
-    filled = F.filter(pairs, lambda p: (p.a != NO_TERMS) | (p.b != NO_TERMS))
-    equal = F.filter(filled, lambda p: p.a == p.b)
+    def common(name: str, above: Column) -> Column:
+        """The fingerprint's parts at the densities that both have; ``above`` is its level less the other's."""
+        text = (F.when(above == 0, F.substring(name, dense, 2 * SUBSETS * PART_CHARS))
+                .when(above == 1, F.substring(name, dense, SUBSETS * PART_CHARS))
+                .when(above == -1, F.substring(name, thin, SUBSETS * PART_CHARS)).otherwise(""))
+        return F.regexp_extract_all(text, F.lit(f".{{{PART_CHARS}}}"), 0)
+
+    pairs = F.zip_with(common(one, level(one) - level(other)), common(other, level(other) - level(one)),
+                       lambda a, b: F.when(a != b, "changed").when(a != NO_TERMS, "equal"))
+    filled = F.array_compact(pairs)
+    equal = F.filter(pairs, lambda p: p == "equal")
     return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.size(equal) / F.greatest(F.size(filled), F.lit(1)))
