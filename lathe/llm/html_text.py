@@ -47,6 +47,10 @@ HOLDERS = {"", "area", "bar", "block", "bottom", "box", "buttons", "container",
            "list", "main", "media", "outer", "page", "posts", "primary", "right", "secondary", "section", "site", "slot",
            "top", "unit", "wrap", "wrapper"}
 
+#: Thai, Lao, Burmese, Khmer, kana and Han characters, which are written without spaces between words.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORDS = re.compile(rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+")
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<(?P<close>/)?(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)(?:>|\Z)"""
     r"""|</?[a-zA-Z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
@@ -146,9 +150,14 @@ def tokens(html: str) -> list[tuple[str, str, str, int]]:
     return out
 
 
+def count_words(text: str) -> int:
+    """Words between white space; where a script has no spaces, two characters count as a word."""
+    return len(text.split()) if text.isascii() else sum(1 for _ in _WORDS.finditer(text))
+
+
 def _scores(page: list[tuple[str, str, str, int]], weights: ContentWeights) -> list[float]:
     return [-weights.costs.get(name, weights.other_cost) if kind == "tag"
-            else weights.gains.get(name, weights.other_gain) * len(text.split()) for kind, name, text, _ in page]
+            else weights.gains.get(name, weights.other_gain) * count_words(text) for kind, name, text, _ in page]
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -190,19 +199,21 @@ def main_text(html: str | None, weights: ContentWeights) -> str:
     return "\n".join(line for line in lines if line)
 
 
-def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> ContentWeights:
-    """Learn from at most ``max_pages`` pages that label their content (a fixed hash order chooses them).
+def fit_weights(pages: DataFrame, max_pages: int = 2_000, max_names: int = 1_000) -> ContentWeights:
+    """Learn from about ``max_pages`` pages that label their content, and keep the ``max_names`` commonest elements' weights.
 
-    Without such pages every word gains 1 and every tag costs 1.
+    Pages are chosen by their hash, below a threshold that follows from their number, so no page leaves its task.
+    Copies of a page are chosen together.  Without labelled pages every word gains 1 and every tag costs 1.
     """
-    labelled = (pages.where(F.lower("html").rlike(r"<(article|main)[\s>]"))
-                .orderBy(F.xxhash64("html"), "html").select("html").limit(max_pages))
+    labelled = pages.where(F.lower("html").rlike(r"<(article|main)[\s>]")).select("html")
+    share = min(1.0, max_pages / max(labelled.count(), 1))
+    labelled = labelled.where(F.pmod(F.xxhash64("html"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         seen: Counter = Counter()
         for html in batch.column("html"):
             for kind, name, text, label in tokens(html.as_py()):
-                seen[kind, name, label != 0] += len(text.split()) if kind == "text" else 1
+                seen[kind, name, label != 0] += count_words(text) if kind == "text" else 1
         return pa.RecordBatch.from_arrays(
             [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.string()),
              pa.array([k[2] for k in seen], pa.bool_()), pa.array(list(seen.values()), pa.int64())],
@@ -211,7 +222,7 @@ def fit_weights(pages: DataFrame, max_pages: int = 2_000) -> ContentWeights:
     rows = (map_batches(labelled, count, "kind string, name string, inside boolean, n long")
             .groupBy("kind", "name").agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"),
                                          F.sum(F.when(~F.col("inside"), F.col("n")).otherwise(0)).alias("outside"))
-            .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind", "name").limit(1_000).collect())
+            .orderBy(F.desc(F.col("inside") + F.col("outside")), "kind", "name").limit(max_names).collect())
     weights = ContentWeights()
     for kind, name, inside, outside in rows:
         share = (inside + 1) / (inside + outside + 2)
