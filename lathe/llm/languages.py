@@ -49,7 +49,10 @@ def _trigrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def fit_text_model(docs: DataFrame, max_documents: int = 20_000) -> TextModel:
-    """Learn from at most ``max_documents`` texts with a ``lang`` (a fixed hash order chooses them)."""
+    """Learn from at most ``max_documents`` texts with a ``lang`` (a fixed hash order chooses them).
+
+    Without such texts the model has no languages.
+    """
     chosen = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     sample = docs.where("lang is not null").select("doc_id", "lang", "text").join(F.broadcast(chosen), "doc_id")
@@ -73,11 +76,18 @@ def fit_text_model(docs: DataFrame, max_documents: int = 20_000) -> TextModel:
     counts = (map_batches(sample.select("lang", "text"), count, "lang string, cell int, n long")
               .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     languages = sorted(counts.lang.unique())
+    if not languages:
+        return TextModel([], np.zeros((CELLS, 0), np.float32))
     table = np.full((CELLS, len(languages)), 0.1)
     table[counts.cell, [languages.index(x) for x in counts.lang]] += counts.n
     return TextModel(languages, np.log(table / table.sum(axis=0)).astype(np.float32))
 
 
+def _declared() -> Column:
+    """The language that the page's markup declares, without its region; empty if none."""
+    return F.coalesce(F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)", 1)), F.lit(""))
+
+
 def _text_evidence(pages: DataFrame, model: TextModel, weights: ContentWeights) -> DataFrame:
     """``page_id, url, declared, likelihood``: the log-likelihood of the main text per language."""
 
@@ -94,9 +104,7 @@ def _text_evidence(pages: DataFrame, model: TextModel, weights: ContentWeights)
              pa.array(list(np.concatenate(out)) if out else [], pa.list_(pa.float64()))],
             ["page_id", "url", "declared", "likelihood"])
 
-    declared = F.lower(F.regexp_extract("html", r"(?i)<html\b[^>]*?\slang\s*=\s*[\"']?([a-zA-Z]+)", 1))
-    declared = F.coalesce(declared, F.lit(""))
-    return map_batches(pages.select("page_id", "url", "html", declared.alias("declared")), score,
+    return map_batches(pages.select("page_id", "url", "html", _declared().alias("declared")), score,
                        "page_id long, url string, declared string, likelihood array<double>")
 
 
@@ -116,9 +124,13 @@ def identify_languages(pages: DataFrame, model: TextModel, weights: ContentWeigh
     """``page_id, url, lang, probability, text_lang, declared`` of every page.
 
     ``text_lang`` is the text's verdict alone, null for a page without text.  A null page or address adds no
-    evidence of its kind; a page with none at all gets the commonest language.  An empty table gives no rows.
+    evidence of its kind; a page with none at all gets the commonest language.  An empty table gives no rows.  If the
+    model has no languages, ``lang``, ``probability`` and ``text_lang`` are null.
     """
     n = len(model.languages)
+    if not n:
+        return pages.select("page_id", "url", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("probability"),
+                            F.lit(None).cast("string").alias("text_lang"), _declared().alias("declared"))
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1))
     scored = stored(
         _text_evidence(pages, model, weights)

@@ -122,6 +122,16 @@ def test_headings_outside_articles_are_kept_too():
     assert html_text.main_text(page, html_text.ContentWeights()) == "kept words\none two three four"
 
 
+@pytest.mark.parametrize("sentence", ["今天的天气很好我们一起去公园散步然后回家吃饭", "きょうはとてもよいてんきなのでこうえんへいきます", "วันนี้อากาศดีมากเราจึงไปเดินเล่นที่สวนสาธารณะ"])
+@pytest.mark.parametrize("nested", ["<div>{}</div>", "<div><div><p>{}</p></div></div>"])
+def test_scripts_without_spaces_are_kept(spark, sf, sentence, nested):
+    # Weights as learned from real pages, where tags cost more than without.
+    weights = html_text.fit_weights(spark.read.parquet(os.path.join(sf, "pages.parquet")))
+    story = [f"{sentence}{k}" for k in range(9)]
+    page = f"<html><body><nav>x</nav>{''.join(map(nested.format, story))}<footer>y</footer></body></html>"
+    assert html_text.main_text(page, weights).split("\n") == story
+
+
 @given(st.lists(st.integers(-5, 5), max_size=12))
 def test_best_region_has_the_highest_sum(scores):
     start, end = html_text.best_region(scores)
@@ -136,6 +146,18 @@ def test_languages_of_pages(spark, sf):
     assert got.where("lang = text_lang").count() >= 0.95 * pages.count()
 
 
+def test_pages_without_evidence_or_known_languages(spark):
+    pages = spark.createDataFrame([(1, None, None), (2, "http://a.de/x", "<html lang='de-AT'><p>der Hund und die Katze</p></html>")], "page_id long, url string, html string")
+    docs = spark.createDataFrame([(1, "der Hund und die Katze gehen", "de"), (2, "the dog and the cat walk", "en"), (3, "x", None)],
+                                 "doc_id long, text string, lang string")
+    weights = html_text.ContentWeights()
+    got = {r.page_id: r for r in languages.identify_languages(pages, languages.fit_text_model(docs), weights).collect()}
+    assert got[1].lang in ("de", "en") and got[1].text_lang is None and got[2].lang == "de"
+    unknown = languages.identify_languages(pages, languages.fit_text_model(docs.where("lang is null")), weights).collect()
+    assert sorted((r.page_id, r.lang, r.declared) for r in unknown) == [(1, None, ""), (2, None, "de")]
+    assert languages.identify_languages(pages.limit(0), languages.fit_text_model(docs), weights).count() == 0
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
