@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lathe.functions.validate import is_well_formed_reading_row
 from lathe.operators import readings as R
+from lathe.session import stored
 from lathe.sources.tables import read_table
 
 # DuckDB statement of a well-formed readings row; shared by the DuckDB statements below.
@@ -136,7 +137,7 @@ def dedupe_feature_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_slot_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The archive after upserting fresh per-slot features (as a DataFrame; no table is written)."""
-    fresh = R.readings_features(_readings(spark, tables_dir))
+    fresh = stored(R.readings_features(_readings(spark, tables_dir)), "slot-features")
     return R.merge_features(read_table(spark, tables_dir, "feature_archive"), fresh)
 
 
@@ -149,7 +150,7 @@ def merge_into_archive(spark: SparkSession, readings: DataFrame, archive_table:
     """
     import uuid
 
-    merged = R.merge_features(spark.table(archive_table), R.readings_features(readings))
+    merged = R.merge_features(spark.table(archive_table), stored(R.readings_features(readings), "slot-features"))
     target = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     merged.write.parquet(target)
     spark.sql(f"ALTER TABLE {archive_table} SET LOCATION '{target}'")

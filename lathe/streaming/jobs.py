@@ -23,6 +23,7 @@ from lathe.operators import games as G
 from lathe.operators import messages as M
 from lathe.operators import readings as R
 from lathe.operators.words import message_words
+from lathe.streaming.partitions import start_partitioned_append
 from lathe.streaming.sinks import start_changelog, start_per_batch
 
 FIVE_SECONDS = {"processingTime": "5 seconds"}
@@ -67,7 +68,8 @@ def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, pat
                              dedupe: bool = True, writers_per_day: int = 8) -> StreamingQuery:
     """Append decoded readings to ``table``, partitioned by the day (in ``zone``) each message was stamped.
 
-    New micro-batches add files to their day folders; existing partitions are never rewritten.
+    New micro-batches add files to their day folders; existing partitions are never rewritten.  Folders that other jobs
+    write beside them show up once ``register_partitions`` has run.
     """
     src = _source(stream, topic, dedupe)
     day = format_wall_clock(epoch_millis_to_wall_clock("ts_ms", zone), "yyyy-MM-dd")
@@ -76,8 +78,8 @@ def start_partitioned_ingest(stream: DataFrame, table: str, checkpoint: str, pat
         day.alias("load_date"), (F.col("offset") % writers_per_day).alias("writer"),
     )
     # In live use nearly all of a batch has one day, so each day's rows go to several tasks.
-    return (rows.repartition("load_date", "writer").drop("writer").writeStream.partitionBy("load_date").option("path", path)
-            .option("checkpointLocation", checkpoint).trigger(**dict(trigger or FIVE_SECONDS)).toTable(table))
+    return start_partitioned_append(rows.repartition("load_date", "writer").drop("writer"), table, path, "load_date", checkpoint,
+                                    trigger or FIVE_SECONDS)
 
 
 def start_rate_limited_copy(stream: DataFrame, path: str, checkpoint: str, topic: str | None = None,
